@@ -20,7 +20,8 @@ TABLES = (
 
 
 def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    base = os.environ["TEST_DATA_DIR"]
+    return os.path.join(base, scale) if scale != "odd" else os.path.join(base, "odd")
 
 
 @pytest.fixture(scope="session")
