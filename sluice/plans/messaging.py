@@ -59,13 +59,10 @@ def check_feeds(feeds) -> tuple[str, ...]:
     return tuple(dict.fromkeys(feeds))
 
 
-def _feed_rows(spark: SparkSession, root: str | None, feed: str, run_date: str | None) -> DataFrame:
+def feed_rows(src: DataFrame, feed: str, run_date: str | None = None) -> DataFrame:
+    """Rows of one feed from its source table, in the shared messaging shape."""
     if feed in SESSION_FEEDS:
-        src = table(spark, root, "chat_sessions").where(F.col("session_kind") == feed)
-    elif feed == "general":
-        src = table(spark, root, "chat_messages")
-    else:
-        src = table(spark, root, "workitem_messages")
+        src = src.where(F.col("session_kind") == feed)
     if run_date is not None:
         src = src.where(F.col("dt") == normalize_date(run_date))
     cols = [F.col(c) for c in SHARED]
@@ -75,16 +72,16 @@ def _feed_rows(spark: SparkSession, root: str | None, feed: str, run_date: str |
     return src.select(*cols, F.col(TIME_COLUMNS[feed]).alias("_time"), *extra)
 
 
-def messaging_events(spark: SparkSession, root: str | None, run_date: str | None, feeds=None,
-                     days: list[str] | None = None) -> DataFrame:
-    """Typed events of the selected feeds for ``run_date`` (or, with ``run_date=None``,
-    for every row resolved as of its own ``dt``; ``dt`` is then kept)."""
-    chosen = check_feeds(feeds)
-    rows = union_feeds({f: _feed_rows(spark, root, f, run_date) for f in chosen})
-    keyed = rows.withColumn("_key", default_blank_key("enterprise_account"))
-    versions = table(spark, root, "tenant_versions")
-    if run_date is None and days is None:
-        days = sorted({d for f in chosen for d in _days(spark, root, f)})
+SOURCE_TABLES = {"create": "chat_sessions", "settings": "chat_sessions", "markread": "chat_sessions",
+                 "general": "chat_messages", "workitem": "workitem_messages"}
+
+
+def shape_messaging(rows: dict[str, DataFrame], versions: DataFrame, run_date: str | None,
+                    days: list[str] | None = None) -> DataFrame:
+    """Union feed rows (``feed -> frame`` from :func:`feed_rows`), resolve the tenant
+    once for all of them and shape the typed events (``feed`` and ``dt`` kept)."""
+    union = union_feeds(rows)
+    keyed = union.withColumn("_key", default_blank_key("enterprise_account"))
     resolved = resolve_tenant(keyed, versions, run_date, "_key", UNRESOLVED_MESSAGING, days=days)
     session_feed = F.col("feed").isin(list(SESSION_FEEDS))
     event = F.when(F.lit(False), F.lit(None).cast("string"))
@@ -115,6 +112,17 @@ def messaging_events(spark: SparkSession, root: str | None, run_date: str | None
     )
 
 
+def messaging_events(spark: SparkSession, root: str | None, run_date: str | None, feeds=None,
+                     days: list[str] | None = None) -> DataFrame:
+    """Typed events of the selected feeds for ``run_date`` (or, with ``run_date=None``,
+    for every row resolved as of its own ``dt``; ``dt`` is then kept)."""
+    chosen = check_feeds(feeds)
+    rows = {f: feed_rows(table(spark, root, SOURCE_TABLES[f]), f, run_date) for f in chosen}
+    if run_date is None and days is None:
+        days = sorted({d for f in chosen for d in _days(spark, root, f)})
+    return shape_messaging(rows, table(spark, root, "tenant_versions"), run_date, days)
+
+
 def _days(spark, root, feed) -> list[str]:
     src = {"general": "chat_messages", "workitem": "workitem_messages"}.get(feed, "chat_sessions")
     return [r[0] for r in table(spark, root, src).select("dt").distinct().collect() if r[0] is not None]
