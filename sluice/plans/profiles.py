@@ -150,7 +150,8 @@ def churn_frame(wide: DataFrame) -> DataFrame:
     cols += [F.col(c).isNull().cast("double").alias(f"missing_{c}") for c in NUMERIC_FEATURES]
     cols += [F.coalesce(age_days.cast("double"), F.lit(0.0)).alias("num_reg_day"),
              F.coalesce(start_days.cast("double"), F.lit(0.0)).alias("num_start_day")]
-    cols += [F.coalesce(F.trim(F.col(c)), F.lit("<null>")).alias(f"cat_{c}") for c in CATEGORY_FEATURES]
+    cols += [F.coalesce(F.nullif(F.trim(F.col(c)), F.lit("")), F.lit("<blank>")).alias(f"cat_{c}")
+             for c in CATEGORY_FEATURES]
     return wide.select(*cols).where(F.col("label").isNotNull())
 
 
