@@ -163,33 +163,40 @@ def user_device_edges(spark: SparkSession, root: str | None) -> DataFrame:
 
 def connected_users(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every user with the smallest (tenant_id, user_id) of its connected
-    part of the user-device graph.
-
-    Min-label propagation through devices, two hops per round, each round a pair
-    of map-side-combined aggregates and joins; labels are checkpointed to the
-    shared folder every round to keep the lineage short. Stops when no label
-    changes (rounds grow with the graph's diameter, not its size).
+    part of the user-device graph; returns ``(u, label)`` with ``u`` a struct.
+
+    Only devices shared by two or more users can link users, so propagation runs
+    on those links alone; every other user is its own component. Min-label
+    propagation moves two hops per round (user -> device -> user) with map-side
+    combined aggregates; labels are checkpointed to the shared folder each round
+    to keep the lineage short. Stops when no label changes; rounds grow with the
+    diameter of the shared-device graph, not with its size.
     """
     spark = edges.sparkSession
     shared_dir(spark)
     user = F.struct("tenant_id", "user_id")
-    labels = edges.select(user.alias("u")).distinct().withColumn("label", F.col("u"))
     links = edges.select(user.alias("u"), "device_id")
+    shared = links.groupBy("device_id").agg(F.count(F.lit(1)).alias("_users")).where(F.col("_users") >= 2)
+    linking = links.join(shared.select("device_id"), "device_id", "left_semi").checkpoint()
+    labels = linking.select("u").distinct().withColumn("label", F.col("u"))
     for _ in range(max_rounds):
-        device_label = links.join(labels, "u").groupBy("device_id").agg(F.min("label").alias("dl"))
-        proposed = links.join(device_label, "device_id").groupBy("u").agg(F.min("dl").alias("nl"))
+        device_label = linking.join(labels, "u").groupBy("device_id").agg(F.min("label").alias("dl"))
+        proposed = linking.join(device_label, "device_id").groupBy("u").agg(F.min("dl").alias("nl"))
         updated = labels.join(proposed, "u", "left").select(
             "u", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed")).checkpoint()
+            F.coalesce(F.col("nl") < F.col("label"), F.lit(False)).alias("_changed")).checkpoint()
         labels = updated.select("u", "label")
         if updated.where(F.col("_changed")).limit(1).count() == 0:
-            return labels
+            everyone = links.select("u").distinct()
+            return everyone.join(labels, "u", "left").select("u", F.coalesce("label", "u").alias("label"))
     raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def device_user_components(spark: SparkSession, root: str | None) -> DataFrame:
     """Identity clusters of users linked through shared devices."""
-    edges = user_device_edges(spark, root)
+    shared_dir(spark)
+    # Read the two sources once; every later step reuses the stored edge list.
+    edges = user_device_edges(spark, root).checkpoint()
     labels = connected_users(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("users"))
     devices = edges.select(F.struct("tenant_id", "user_id").alias("u"), "device_id").join(labels, "u").groupBy(
