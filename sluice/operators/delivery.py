@@ -61,9 +61,14 @@ def cap_writers(df: DataFrame, n: int | None, shuffle: bool = True) -> DataFrame
     return df.repartition(n) if shuffle else df.coalesce(n)
 
 
+def _arrow_schema() -> pa.Schema:
+    types = {"string": pa.string(), "boolean": pa.bool_()}
+    return pa.schema([(n, types[t]) for n, t in (f.split(" ") for f in OUTCOME_SCHEMA.split(", "))])
+
+
 def _sender(transport, project: str, batch_size: int, job: str, run_date: str | None):
-    names = OUTCOME_SCHEMA.split(", ")
-    cols = [n.split(" ")[0] for n in names]
+    schema = _arrow_schema()
+    cols = schema.names
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -94,7 +99,7 @@ def _sender(transport, project: str, batch_size: int, job: str, run_date: str |
             return done
 
         def to_batch(rows: list[dict]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({c: [r[c] for r in rows] for c in cols})
+            return pa.RecordBatch.from_pydict({c: [r[c] for r in rows] for c in cols}, schema=schema)
 
         try:
             for batch in batches:

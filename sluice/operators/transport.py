@@ -91,3 +91,14 @@ class HttpTransport:
 
     def open(self, project: str, partition: int, attempt: int) -> HttpConnection:
         return HttpConnection(self.url, project, self.timeout, self.headers)
+
+
+class RefuseIdsEndingWith:
+    """Failure injection for delivery drills: refuse any batch holding a record
+    whose ``distinct_id`` ends with ``suffix`` (use as ``FileTransport(refuse=...)``)."""
+
+    def __init__(self, suffix: str):
+        self.suffix = suffix
+
+    def __call__(self, batch: list[dict]) -> bool:
+        return any((r.get("distinct_id") or "").endswith(self.suffix) for r in batch)
