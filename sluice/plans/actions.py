@@ -164,13 +164,17 @@ def daily_active_users(spark: SparkSession, root: str | None) -> DataFrame:
         F.count_distinct("employee_id").alias("active_users"), F.count(F.lit(1)).alias("requests"))
 
 
-def approx_daily_active_users(spark: SparkSession, root: str | None, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per tenant per day (relative
-    standard deviation ``rsd``), with exact request counts. Sketches merge
-    map-side, so memory per group is fixed whatever the tenant's size."""
+def approx_daily_active_users(spark: SparkSession, root: str | None, lg_k: int = 14) -> DataFrame:
+    """Distinct users per tenant per day from an HLL sketch (2^``lg_k`` buckets,
+    about 0.8% relative error), with exact request counts.
+
+    The sketch keeps exact hash lists while a group is small and switches to
+    buckets as it grows, so small tenants are not blurred by bucket collisions;
+    sketches merge map-side, so memory per group is bounded however large the
+    tenant."""
     log = _activity(table(spark, root, "server_actions"))
     return log.groupBy(F.date_format("visit_time", "yyyyMMdd").alias("day"), "eid").agg(
-        F.approx_count_distinct("employee_id", rsd).cast("double").alias("active_users_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_k)).cast("double").alias("active_users_est"),
         F.count(F.lit(1)).alias("requests"))
 
 

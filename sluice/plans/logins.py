@@ -88,12 +88,14 @@ def daily_login_feeds(spark: SparkSession, root: str | None, run_date: str | Non
                       selector: int = 0) -> DataFrame:
     """Login events of a day and/or the full statistics, tagged by ``feed``."""
     with_logins, with_stats = _selected(selector)
-    frames = {}
-    if with_logins:
-        logins = table(spark, root, "user_logins")
-        frames["login"] = login_events_of(logins, day_or_latest(logins, run_date))
-    if with_stats:
-        frames["statistic"] = login_statistic_events(spark, root)
+    logins = table(spark, root, "user_logins")
+    day = day_or_latest(logins, run_date) if with_logins else (run_date or "19700101")
+    # Both branches keep the columns; an unselected one is an empty relation
+    # that the optimizer removes from the plan.
+    frames = {
+        "login": login_events_of(logins, day).where(F.lit(with_logins)),
+        "statistic": login_statistic_events(spark, root).where(F.lit(with_stats)),
+    }
     return union_feeds(frames).select(*DAILY_OUT)
 
 
@@ -163,9 +165,10 @@ def new_devices_per_day(spark: SparkSession, root: str | None) -> DataFrame:
         F.count(F.lit(1)).alias("active_devices"))
 
 
-def approx_distinct_devices(spark: SparkSession, root: str | None, rsd: float = 0.01) -> DataFrame:
-    """Logins and an HyperLogLog++ estimate of distinct devices per day and platform."""
+def approx_distinct_devices(spark: SparkSession, root: str | None, lg_k: int = 14) -> DataFrame:
+    """Logins and an HLL-sketch estimate (about 0.8% error) of distinct device
+    texts per day and platform; sketches merge map-side."""
     logins = _devices(table(spark, root, "user_logins"))
     return logins.groupBy("dt", "platform").agg(
         F.count(F.lit(1)).alias("logins"),
-        F.approx_count_distinct("device_id", rsd).cast("double").alias("devices_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("device_id", lg_k)).cast("double").alias("devices_est"))
