@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.cleaning import EPOCH, LOOPBACK_IP, MISSING_NUMBER, clean_null_text, fill_null
 from sluice.functions.identity import user_key
-from sluice.functions.paths import action_hierarchy, normalize_event_name
+from sluice.functions.paths import normalize_event_name, with_action_hierarchy
 from sluice.operators.enrich import backfill_from_dictionary
 from sluice.operators.records import escape_reserved, fan_out_events, to_records
 from sluice.plans.common import day_or_latest, deliver_records, hour_or_latest, table
@@ -43,7 +43,8 @@ def clean_log(log: DataFrame) -> DataFrame:
 def shape_action_events(cleaned: DataFrame, dictionary: DataFrame, keep=()) -> DataFrame:
     """Cleaned log rows -> typed 'CEP' events with hierarchy and version name."""
     named = backfill_from_dictionary(cleaned, dictionary, "inner_pro_version", "version_name", "_version")
-    h = action_hierarchy(F.col("action"))
+    named = with_action_hierarchy(named, "action", "_h")
+    h = F.col("_h")
     return named.select(
         F.col("eid").cast("string").alias("distinct_id"),
         F.lit(ACTION_EVENT).alias("event"),
@@ -112,8 +113,9 @@ def deliver_action_events(spark: SparkSession, root: str | None, transport, proj
 
 def path_events(flat: DataFrame) -> DataFrame:
     """Each 'CEP' event plus a copy named after its escaped path name."""
-    second = normalize_event_name(action_hierarchy(F.col("FullAction"))["PathName"])
-    return fan_out_events(flat, second).select(*ACTION_EVENT_COLUMNS)
+    staged = with_action_hierarchy(flat, "FullAction", "_h")
+    second = normalize_event_name(F.col("_h")["PathName"])
+    return fan_out_events(staged, second).select(*ACTION_EVENT_COLUMNS)
 
 
 def action_path_events(spark: SparkSession, root: str | None, run_date: str | None = None) -> DataFrame:
@@ -133,8 +135,8 @@ def classify_action_paths(spark: SparkSession, root: str | None) -> DataFrame:
     log = table(spark, root, "server_actions")
     per_path = log.groupBy(F.coalesce(F.col("action"), F.lit("")).alias("action")).agg(
         F.count(F.lit(1)).alias("requests"))
-    h = action_hierarchy(F.col("action"))
-    return per_path.select(
+    h = F.col("_h")
+    return with_action_hierarchy(per_path, "action", "_h").select(
         "action", "requests", h["PathName"].alias("PathName"), h["FirstActionName"].alias("FirstActionName"),
         h["SecondActionName"].alias("SecondActionName"), h["LastActionName"].alias("LastActionName"))
 
@@ -210,8 +212,8 @@ def top_actions_per_tenant(spark: SparkSession, root: str | None, k: int = 10) -
     tenant with very many distinct paths never sorts them all in one task.
     """
     log = table(spark, root, "server_actions").where(F.col("eid").isNotNull())
-    named = log.select("eid", action_hierarchy(F.col("action"))["PathName"].alias("PathName")).where(
-        F.col("PathName") != "")
+    named = with_action_hierarchy(log.select("eid", "action"), "action", "_h").select(
+        "eid", F.col("_h")["PathName"].alias("PathName")).where(F.col("PathName") != "")
     counts = named.groupBy("eid", "PathName").agg(F.count(F.lit(1)).alias("requests"))
     w = Window.partitionBy("eid").orderBy(F.col("requests").desc(), F.col("PathName").asc())
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(

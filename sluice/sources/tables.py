@@ -108,3 +108,17 @@ def latest_partition(df: DataFrame, with_hour: bool = False) -> tuple[str, str |
     if row is None or row["m"] is None:
         raise ValueError("table has no partitions")
     return row["m"], None
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least the cluster's cores when it arrives in fewer
+    partitions (a table stored as one large row group scans as one task).
+
+    Meant for the point just after the partition filter and before heavy
+    row-wise work; an input that already has enough partitions is left alone,
+    so at scale this adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
