@@ -12,7 +12,7 @@ from sluice.operators.enrich import backfill_from_dictionary
 from sluice.operators.records import escape_reserved, fan_out_events, to_records
 from sluice.plans.common import day_or_latest, deliver_records, hour_or_latest, table
 from sluice.sources.dictionary import scan_dictionary
-from sluice.sources.tables import normalize_date, scan_partition
+from sluice.sources.tables import normalize_date, scan_partition, spread
 
 ACTION_EVENT = "CEP"
 TEXT_COLUMNS = ("device_id", "inner_pro_version", "os_version", "browser_version", "browser", "version_name")
@@ -78,7 +78,7 @@ def action_events(log: DataFrame, versions: DataFrame, run_date: str | None, hou
     src = log.select(*LOG_COLUMNS)
     if run_date is not None:
         src = scan_partition(src, run_date, hour)
-    return shape_action_events(clean_log(src), scan_dictionary(versions), keep=keep)
+    return shape_action_events(clean_log(spread(src)), scan_dictionary(versions), keep=keep)
 
 
 def action_events_daily(spark: SparkSession, root: str | None, run_date: str | None = None) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sluice.functions.cleaning import MISSING_NUMBER, fill_null, floor_timestamp
 from sluice.functions.identity import user_key
 from sluice.operators.enrich import feed_lookup_key, lookup_attributes
-from sluice.operators.records import union_feeds
 from sluice.plans.common import day_or_latest, deliver_flat, table
 from sluice.sources.cells import FEED_QUALIFIERS, latest_cells
 from sluice.sources.tables import normalize_date
@@ -66,12 +65,43 @@ def shape_feed_events(enriched: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def shape_all_kinds(enriched: DataFrame) -> DataFrame:
+    """Typed events of every kind in one projection, tagged ``feed`` = the kind;
+    a column belonging to another kind is NULL."""
+    kind = F.col("feed_kind")
+
+    def by_kind(mapping: dict):
+        expr = F.when(F.lit(False), F.lit(None))
+        for k, value in mapping.items():
+            expr = expr.when(kind == k, value)
+        return expr
+
+    reply = {c: floor_timestamp(c) if c in ("p_feed_create_time", "p_approve_time") else F.col(c) for c in REPLY_EXTRA}
+    tenant = fill_null("eid", MISSING_NUMBER, "bigint")
+    return enriched.select(
+        tenant.cast("string").alias("distinct_id"),
+        by_kind({k: F.lit(v) for k, v in EVENT_NAMES.items()}).cast("string").alias("event"),
+        tenant.alias("EnterpriseID"),
+        F.col("employee_id").alias("UserID"),
+        user_key("eid", "employee_id", "-").alias("FullUserID"),
+        F.col("platform").alias("Platform"),
+        "action",
+        F.col("duration").alias("Duration"),
+        F.col("service_type").alias("ServiceType"),
+        fill_null("p_feed_id", MISSING_NUMBER, "bigint").alias("p_feed_id"),
+        by_kind({k: F.col(c) for k, c in TIME_COLUMNS.items()}).cast("timestamp").alias("event_time"),
+        *FEED_QUALIFIERS,
+        *[F.when(kind == "reply", e).alias(c) for c, e in reply.items()],
+        *[F.when(kind == "like", F.col(c)).alias(c) for c in LIKE_EXTRA],
+        kind.alias("feed"),
+    )
+
+
 def feed_events(actions: DataFrame, cells: DataFrame, run_date: str, kinds=FEED_KINDS) -> DataFrame:
-    """Union of the chosen kinds' events of one day, tagged ``feed``; one lookup join."""
+    """Events of the chosen kinds of one day, tagged ``feed``: one scan of the
+    actions, one reduction of the cells and one lookup join for all kinds."""
     day = actions.where((F.col("dt") == normalize_date(run_date)) & F.col("feed_kind").isin(list(kinds)))
-    enriched = with_feed_attributes(day, cells)
-    frames = {k: shape_feed_events(enriched.where(F.col("feed_kind") == k), k) for k in kinds}
-    return union_feeds(frames)
+    return shape_all_kinds(with_feed_attributes(day, cells))
 
 
 def _one_kind(spark: SparkSession, root: str | None, run_date: str | None, kind: str) -> DataFrame:

@@ -7,12 +7,13 @@ dimension is read once) and shaped per feed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.cleaning import default_blank_key
 from sluice.functions.identity import user_key
-from sluice.operators.records import union_feeds
 from sluice.operators.resolve import RESOLVED, resolve_tenant
 from sluice.plans.common import day_or_latest, deliver_flat, table
 from sluice.sources.tables import normalize_date
@@ -59,28 +60,44 @@ def check_feeds(feeds) -> tuple[str, ...]:
     return tuple(dict.fromkeys(feeds))
 
 
+def _shared_columns() -> list:
+    cols = [F.col(c) for c in SHARED]
+    cols[SHARED.index("message_id")] = F.col("message_id").cast("string").alias("message_id")
+    cols[SHARED.index("inner_pro_version")] = F.col("inner_pro_version").cast("string").alias("inner_pro_version")
+    return cols
+
+
+def session_rows(sessions: DataFrame, kinds, run_date: str | None = None) -> DataFrame:
+    """Rows of the chosen session feeds from one scan of the session table;
+    ``feed`` is the row's kind."""
+    src = sessions.where(F.col("session_kind").isin(list(kinds)))
+    if run_date is not None:
+        src = src.where(F.col("dt") == normalize_date(run_date))
+    return src.select(*_shared_columns(), F.col("create_session_time").alias("_time"),
+                      F.col("session_type").alias("sessionType"), F.col("session_kind").alias("feed"))
+
+
 def feed_rows(src: DataFrame, feed: str, run_date: str | None = None) -> DataFrame:
-    """Rows of one feed from its source table, in the shared messaging shape."""
+    """Rows of one feed from its source table in the shared messaging shape,
+    tagged ``feed``."""
     if feed in SESSION_FEEDS:
-        src = src.where(F.col("session_kind") == feed)
+        return session_rows(src, [feed], run_date)
     if run_date is not None:
         src = src.where(F.col("dt") == normalize_date(run_date))
-    cols = [F.col(c) for c in SHARED]
-    cols[SHARED.index("message_id")] = F.col("message_id").cast("string").alias("message_id")
-    cols[SHARED.index("inner_pro_version")] = F.col("inner_pro_version").cast("string").alias("inner_pro_version")
     extra = [F.col(c).alias(o) for c, o in EXTRA[feed].items()]
-    return src.select(*cols, F.col(TIME_COLUMNS[feed]).alias("_time"), *extra)
+    return src.select(*_shared_columns(), F.col(TIME_COLUMNS[feed]).alias("_time"), *extra,
+                      F.lit(feed).alias("feed"))
 
 
 SOURCE_TABLES = {"create": "chat_sessions", "settings": "chat_sessions", "markread": "chat_sessions",
                  "general": "chat_messages", "workitem": "workitem_messages"}
 
 
-def shape_messaging(rows: dict[str, DataFrame], versions: DataFrame, run_date: str | None,
+def shape_messaging(rows: list[DataFrame], versions: DataFrame, run_date: str | None,
                     days: list[str] | None = None) -> DataFrame:
-    """Union feed rows (``feed -> frame`` from :func:`feed_rows`), resolve the tenant
-    once for all of them and shape the typed events (``feed`` and ``dt`` kept)."""
-    union = union_feeds(rows)
+    """Union feed rows (from :func:`feed_rows` / :func:`session_rows`), resolve the
+    tenant once for all of them and shape the typed events (``feed``, ``dt`` kept)."""
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
     keyed = union.withColumn("_key", default_blank_key("enterprise_account"))
     resolved = resolve_tenant(keyed, versions, run_date, "_key", UNRESOLVED_MESSAGING, days=days)
     session_feed = F.col("feed").isin(list(SESSION_FEEDS))
@@ -117,7 +134,11 @@ def messaging_events(spark: SparkSession, root: str | None, run_date: str | None
     """Typed events of the selected feeds for ``run_date`` (or, with ``run_date=None``,
     for every row resolved as of its own ``dt``; ``dt`` is then kept)."""
     chosen = check_feeds(feeds)
-    rows = {f: feed_rows(table(spark, root, SOURCE_TABLES[f]), f, run_date) for f in chosen}
+    rows = [feed_rows(table(spark, root, SOURCE_TABLES[f]), f, run_date) for f in chosen if f in MESSAGE_FEEDS]
+    kinds = [f for f in chosen if f in SESSION_FEEDS]
+    if kinds:
+        # The session feeds share one table: scan it once for all chosen kinds.
+        rows.append(session_rows(table(spark, root, "chat_sessions"), kinds, run_date))
     if run_date is None and days is None:
         days = sorted({d for f in chosen for d in _days(spark, root, f)})
     return shape_messaging(rows, table(spark, root, "tenant_versions"), run_date, days)
