@@ -50,3 +50,21 @@ def parse_plain_timestamp(text, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Text like ``2023-09-01 12:02:28`` read as UTC; bad text gives NULL."""
     t = text if isinstance(text, Column) else F.col(text)
     return F.try_to_timestamp(F.concat(t, F.lit(" +00:00")), F.lit(fmt + " XXX"))
+
+
+def utc_format(ts, fmt: str) -> Column:
+    """Text of an instant as seen in UTC, whatever the session time zone."""
+    t = ts if isinstance(ts, Column) else F.col(ts)
+    return F.date_format(F.to_utc_timestamp(t, F.current_timezone()), fmt)
+
+
+def utc_day(ts) -> Column:
+    """UTC calendar day of an instant as ``yyyyMMdd``."""
+    return utc_format(ts, "yyyyMMdd")
+
+
+def utc_hour_start(day, hour) -> Column:
+    """The instant starting hour ``hour`` (``HH``) of day ``day`` (``yyyyMMdd``), in UTC."""
+    d = day if isinstance(day, Column) else F.col(day)
+    h = hour if isinstance(hour, Column) else F.col(hour)
+    return F.to_timestamp(F.concat(d, h, F.lit(" +00:00")), "yyyyMMddHH XXX")

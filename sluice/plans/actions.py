@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.cleaning import EPOCH, LOOPBACK_IP, MISSING_NUMBER, clean_null_text, fill_null
+from sluice.functions.dates import utc_day
 from sluice.functions.identity import user_key
 from sluice.functions.paths import normalize_event_name, with_action_hierarchy
 from sluice.operators.enrich import backfill_from_dictionary
@@ -162,7 +163,7 @@ def _activity(log: DataFrame) -> DataFrame:
 def daily_active_users(spark: SparkSession, root: str | None) -> DataFrame:
     """Exact distinct users and requests per tenant per UTC activity day."""
     log = _activity(table(spark, root, "server_actions"))
-    return log.groupBy(F.date_format("visit_time", "yyyyMMdd").alias("day"), "eid").agg(
+    return log.groupBy(utc_day("visit_time").alias("day"), "eid").agg(
         F.count_distinct("employee_id").alias("active_users"), F.count(F.lit(1)).alias("requests"))
 
 
@@ -175,7 +176,7 @@ def approx_daily_active_users(spark: SparkSession, root: str | None, lg_k: int =
     sketches merge map-side, so memory per group is bounded however large the
     tenant."""
     log = _activity(table(spark, root, "server_actions"))
-    return log.groupBy(F.date_format("visit_time", "yyyyMMdd").alias("day"), "eid").agg(
+    return log.groupBy(utc_day("visit_time").alias("day"), "eid").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("employee_id", lg_k)).cast("double").alias("active_users_est"),
         F.count(F.lit(1)).alias("requests"))
 

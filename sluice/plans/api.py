@@ -12,6 +12,7 @@ from sluice.functions.cleaning import (
     default_blank_key,
     fill_null,
 )
+from sluice.functions.dates import utc_day, utc_format, utc_hour_start
 from sluice.operators.dimension import ACTIVE_STATUS, OPEN_END, tenant_pairs_as_of
 from sluice.operators.resolve import RESOLVED, partition_days, resolve_tenant
 from sluice.plans.common import day_or_latest, deliver_flat, hour_or_latest, table
@@ -211,7 +212,7 @@ def api_error_spikes(spark: SparkSession, root: str | None, min_errors: int = 10
     range, not by the number of calls.
     """
     calls = table(spark, root, "api_calls")
-    hour = F.to_timestamp(F.concat(F.col("dt"), F.col("hr")), "yyyyMMddHH")
+    hour = utc_hour_start("dt", "hr")
     per_hour = calls.groupBy(clean_null_text("app_id").alias("app_id"), hour.alias("h")).agg(
         F.count_if(F.col("error_code").isNotNull() & (F.col("error_code") != 0)).alias("errors"))
     span = per_hour.groupBy("app_id").agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
@@ -224,7 +225,7 @@ def api_error_spikes(spark: SparkSession, root: str | None, min_errors: int = 10
     return scored.where(
         (F.col("errors") >= min_errors) & F.col("baseline").isNotNull() & (F.col("errors") >= factor * F.col("baseline"))
     ).select(
-        "app_id", F.date_format("h", "yyyyMMdd").alias("dt"), F.date_format("h", "HH").alias("hr"),
+        "app_id", utc_format("h", "yyyyMMdd").alias("dt"), utc_format("h", "HH").alias("hr"),
         F.col("errors").cast("bigint").alias("errors"), "baseline",
     )
 
@@ -241,7 +242,7 @@ def calls_by_province_as_of(spark: SparkSession, root: str | None) -> DataFrame:
     from pyspark.sql import Window
 
     per_key = calls.where(F.col("_time").isNotNull()).groupBy(
-        F.date_format("_time", "yyyyMMdd").alias("day"), F.col("enterprise_account").alias("acct")
+        utc_day("_time").alias("day"), F.col("enterprise_account").alias("acct")
     ).agg(F.count(F.lit(1)).alias("calls"))
     cand = versions.where(F.col("run_status") == ACTIVE_STATUS).select(
         "enterprise_id", "enterprise_account", "sk_begin_date", "sk_end_date", "enterprise_province_desc")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.cleaning import EPOCH, EPOCH_DAY, MISSING_NUMBER, fill_null
+from sluice.functions.dates import utc_day
 from sluice.functions.identity import user_key
 from sluice.operators.records import union_feeds
 from sluice.plans.common import day_or_latest, deliver_flat, table
@@ -157,7 +158,7 @@ def new_devices_per_day(spark: SparkSession, root: str | None) -> DataFrame:
     """Devices seen for the first time, and devices active, per tenant and UTC day."""
     logins = _devices(table(spark, root, "user_logins")).where(
         F.col("enterprise_id").isNotNull() & F.col("time").isNotNull())
-    active = logins.select("enterprise_id", "device_id", F.date_format("time", "yyyyMMdd").alias("day")).distinct()
+    active = logins.select("enterprise_id", "device_id", utc_day("time").alias("day")).distinct()
     first = active.groupBy("enterprise_id", "device_id").agg(F.min("day").alias("first_day"))
     flagged = active.join(first, ["enterprise_id", "device_id"])
     return flagged.groupBy("day", "enterprise_id").agg(

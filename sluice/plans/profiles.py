@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.cleaning import blank_to_null
-from sluice.functions.dates import parse_plain_timestamp, parse_text_date
+from sluice.functions.dates import parse_plain_timestamp, parse_text_date, utc_format
 from sluice.operators.dimension import ACTIVE_STATUS, OPEN_END, dimension_current
 from sluice.operators.enrich import flag_membership, join_attributes
 from sluice.operators.records import to_records
@@ -101,7 +101,7 @@ def deliver_profile_deletes(spark: SparkSession, root: str | None, transport, pr
 def _as_text(c: str, data_type) -> F.Column:
     name = data_type.typeName()
     if name in ("timestamp", "timestamp_ntz"):
-        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
+        return utc_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
     return F.col(c).cast("string")
 
 

@@ -77,12 +77,26 @@ def dry_run_validation(spark: SparkSession, root: str | None, run_date: str | No
     return reduce(DataFrame.unionByName, parts)
 
 
+def dry_run_outcomes(spark: SparkSession, root: str | None) -> DataFrame:
+    """Dry-run outcome ``(feed, dt, ok, reason, truncated)`` of every record of the
+    five checked feeds on every day, each day resolved as of itself."""
+    return reduce(DataFrame.unionByName, [
+        dry_run(_feed_records(spark, root, f, None)).select(
+            F.lit(f).alias("feed"), "dt", "ok", "reason", "truncated") for f in DRY_RUN_FEEDS])
+
+
+def rejection_reasons(spark: SparkSession, root: str | None) -> DataFrame:
+    """Records the collector would refuse, per day, feed and reason, with the
+    number of values that would be cut; explains a flagged run before delivery."""
+    out = dry_run_outcomes(spark, root).where(~F.col("ok"))
+    return out.groupBy("dt", "feed", "reason").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("truncated").cast("bigint").alias("truncated_values"))
+
+
 def feed_run_health(spark: SparkSession, root: str | None) -> DataFrame:
     """Sent/failed counts and flags per request-log day and dry-run feed (dry-run
     outcomes standing in for delivery); runs without records report (0, 0)."""
-    outcomes = reduce(DataFrame.unionByName, [
-        dry_run(_feed_records(spark, root, f, None)).select(F.lit(f).alias("feed"), "dt", "ok")
-        for f in DRY_RUN_FEEDS])
+    outcomes = dry_run_outcomes(spark, root)
     counts = delivery_counts(outcomes, keys=("dt", "feed"))
     runs = table(spark, root, "server_actions").select("dt").distinct().select(
         "dt", F.explode(F.array(*[F.lit(f) for f in DRY_RUN_FEEDS])).alias("feed"))

@@ -171,3 +171,24 @@ def test_tokens_written_one_per_line(spark, root):
     counts = runs.tokenize_lines(spark, root)
     assert spark.read.text(out).count() == counts.agg(F.sum("occurrences")).first()[0]
     assert empty >= 0
+
+
+def test_days_do_not_depend_on_the_session_zone(spark, root):
+    utc = spark_rows(actions.daily_active_users(spark, root))
+    spikes = spark_rows(api.api_error_spikes(spark, root))
+    devices = spark_rows(logins.new_devices_per_day(spark, root))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert spark_rows(actions.daily_active_users(spark, root)) == utc
+        assert spark_rows(api.api_error_spikes(spark, root)) == spikes
+        assert spark_rows(logins.new_devices_per_day(spark, root)) == devices
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_rejections_match_health_failures(spark, root):
+    rejected = runs.rejection_reasons(spark, root).groupBy("dt", "feed").agg(F.sum("records").alias("n"))
+    health = runs.feed_run_health(spark, root).where(F.col("failed") > 0).select("dt", "feed", F.col("failed").alias("n"))
+    days = {r[0] for r in spark.read.parquet(f"{root}/server_actions.parquet").select("dt").distinct().collect()}
+    assert spark_rows(rejected.where(F.col("dt").isin(sorted(days)))) == spark_rows(health)
