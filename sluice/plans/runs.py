@@ -20,6 +20,7 @@ from sluice.operators.transport import FileTransport
 from sluice.plans import actions, api, generic, logins, messaging
 from sluice.plans.common import day_or_latest, deliver_flat, table
 from sluice.session import run_dir
+from sluice.sources.sql import load_query_text
 from sluice.sources.tables import normalize_date
 
 OUTCOME_OUT = ("project", "type", "distinct_id", "event", "properties", "ok", "reason")
@@ -63,8 +64,9 @@ def _feed_records(spark: SparkSession, root: str | None, feed: str, day: str | N
     if feed == "sql_events":
         generic.register_tables(spark, root, ["user_logins"])
         days = [day] if day else partition_days(table(spark, root, "user_logins"))
-        parts = [generic.sql_event_records(spark, generic.stored_query_path(), {"dt": d}, "b_login_sql",
-                                           "enterprise_id").withColumn("dt", F.lit(d)) for d in days]
+        query = load_query_text(spark, generic.stored_query_path())
+        parts = [generic.sql_text_records(spark, query, {"dt": d}, "b_login_sql", "enterprise_id")
+                 .withColumn("dt", F.lit(d)) for d in days]
         return reduce(DataFrame.unionByName, parts)
     raise ValueError(f"unknown feed {feed!r}")
 
