@@ -192,3 +192,15 @@ def test_rejections_match_health_failures(spark, root):
     health = runs.feed_run_health(spark, root).where(F.col("failed") > 0).select("dt", "feed", F.col("failed").alias("n"))
     days = {r[0] for r in spark.read.parquet(f"{root}/server_actions.parquet").select("dt").distinct().collect()}
     assert spark_rows(rejected.where(F.col("dt").isin(sorted(days)))) == spark_rows(health)
+
+
+def test_feed_volume_agrees_with_coverage(spark, root):
+    from sluice.plans import monitoring
+
+    vol = {(r["dt"], r["feed"]): r for r in monitoring.feed_volume_by_day(spark, root).collect()}
+    for r in api.tenant_resolution_coverage(spark, root).collect():
+        assert vol[(r["dt"], "api_events")]["events"] == r["events"]
+        assert vol[(r["dt"], "api_events")]["source_rows"] == r["calls"]
+    daily = messaging.messaging_daily_by_tenant(spark, root).groupBy("dt", "feed").agg(F.sum("events").alias("n"))
+    for r in daily.collect():
+        assert vol[(r["dt"], r["feed"])]["events"] == r["n"]
