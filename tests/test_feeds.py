@@ -88,7 +88,9 @@ def test_truncation_law(spark, root):
     assert out.count() == spark.read.parquet(f"{root}/documents.parquet").count()
 
 
-def test_approximate_counts_within_ten_percent(spark, root):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_counts_within_ten_percent(spark, scale):
+    root = data_dir(scale)
     exact = {(r["day"], r["eid"]): r["active_users"] for r in actions.daily_active_users(spark, root).collect()}
     est = {(r["day"], r["eid"]): r["active_users_est"] for r in actions.approx_daily_active_users(spark, root).collect()}
     assert exact.keys() == est.keys()
@@ -102,7 +104,9 @@ def test_approximate_counts_within_ten_percent(spark, root):
         assert abs(r["devices_est"] - n) <= 0.1 * n
 
 
-def test_elapse_quantiles_rank_error(spark, root):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_elapse_quantiles_rank_error(spark, scale):
+    root = data_dir(scale)
     calls = spark.read.parquet(f"{root}/api_calls.parquet").where(F.col("elapse").rlike(r"\A[0-9]{1,18}\z"))
     groups = {}
     for r in calls.select("dt", F.coalesce(F.when(F.col("interface") != "null", F.col("interface")), F.lit("")).alias("i"),
