@@ -139,36 +139,44 @@ def day_range(first: str, last: str) -> list[str]:
 
 
 def backfill_api_events(spark: SparkSession, root: str | None, first: str, last: str, state_dir: str,
-                        transport=None, project: str = DEFAULT_PROJECT) -> DataFrame:
+                        transport=None, project: str = DEFAULT_PROJECT, days_per_job: int = 1) -> DataFrame:
     """Re-run the daily API feed for each day of ``[first, last]``.
 
-    Each finished day is recorded under ``state_dir``; after a stop, finished days
-    are skipped and the unfinished one is redone whole (its stored events are
-    overwritten, so it appears exactly once). Each day's typed events are stored
-    once and delivery reads the stored copy.
+    Days are processed ``days_per_job`` at a time: their events are computed in one
+    plan (each day resolved as of itself, exactly as the daily feed does), stored
+    under ``run_date=<day>`` with dynamic partition overwrite, and only then
+    recorded as finished. After a stop, finished days are skipped and the others
+    are redone whole (their stored events replaced), so every day appears exactly
+    once. Delivery, when a transport is given, reads each day's stored copy.
     """
+    if days_per_job < 1:
+        raise ValueError("days_per_job must be at least 1")
     calls, versions = table(spark, root, "api_calls"), table(spark, root, "tenant_versions")
     done = _finished(spark, state_dir)
-    for day in day_range(first, last):
-        if day in done:
-            continue
-        events_path = f"{state_dir}/events/run_date={day}"
-        api.api_events(calls, versions, day).write.mode("overwrite").parquet(events_path)
-        stored = spark.read.parquet(events_path)
-        summary = {"rows": 0}
-        if transport is not None:
-            run = deliver_flat(stored, transport, project, f"{state_dir}/runs/{day}", "api_events_daily", day,
-                               writers=10)
-            summary = {"sent": run.sent, "failed": run.failed}
-        _mark_finished(spark, state_dir, day, summary)
+    todo = [d for d in day_range(first, last) if d not in done]
+    events_root = f"{state_dir}/events"
+    for i in range(0, len(todo), days_per_job):
+        group = todo[i:i + days_per_job]
+        events = api.api_events_by_day(calls, versions, group).withColumnRenamed("dt", "run_date")
+        events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "run_date").parquet(events_root)
+        for day in group:
+            summary = {}
+            if transport is not None:
+                stored = spark.read.parquet(events_root).where(F.col("run_date") == day).drop("run_date")
+                run = deliver_flat(stored, transport, project, f"{state_dir}/runs/{day}", "api_events_daily", day,
+                                   writers=10)
+                summary = {"sent": run.sent, "failed": run.failed}
+            _mark_finished(spark, state_dir, day, summary)
     finished = _finished(spark, state_dir)
     wanted = [d for d in day_range(first, last) if d in finished]
-    if not wanted:
-        fields = api.api_events(calls, versions, normalize_date(first)).schema.fields
-        return spark.createDataFrame([], T.StructType([T.StructField("run_date", T.StringType()), *fields]))
-    stored = spark.read.option("basePath", f"{state_dir}/events").parquet(f"{state_dir}/events")
-    stored = stored.withColumn("run_date", F.col("run_date").cast("string")).where(F.col("run_date").isin(wanted))
-    return stored.select("run_date", *api.API_EVENT_COLUMNS)
+    fields = api.api_events(calls, versions, normalize_date(first)).schema.fields
+    schema = T.StructType([T.StructField("run_date", T.StringType()), *fields])
+    try:
+        stored = spark.read.schema(schema).parquet(events_root)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    return stored.where(F.col("run_date").isin(wanted)).select("run_date", *api.API_EVENT_COLUMNS)
 
 
 def backfill_date_range(spark: SparkSession, root: str | None, first: str | None = None, last: str | None = None,
@@ -178,7 +186,7 @@ def backfill_date_range(spark: SparkSession, root: str | None, first: str | None
     if first is None or last is None:
         bounds = calls.agg(F.min("dt").alias("a"), F.max("dt").alias("b")).first()
         first, last = first or bounds["a"], last or bounds["b"]
-    return backfill_api_events(spark, root, first, last, state_dir or run_dir(spark, "backfill"))
+    return backfill_api_events(spark, root, first, last, state_dir or run_dir(spark, "backfill"), days_per_job=7)
 
 
 # ---------------------------------------------------------------- text
