@@ -256,7 +256,8 @@ def calls_by_province_as_of(spark: SparkSession, root: str | None) -> DataFrame:
         F.col("sk_begin_date").desc_nulls_last(), F.col("enterprise_id").desc_nulls_last(),
         F.col("enterprise_province_desc").asc_nulls_last())
     chosen = joined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    province = F.trim(F.col("enterprise_province_desc"))
+    # Outer white space of any kind (tabs, no-break and ideographic spaces too) is removed.
+    province = F.regexp_replace(F.col("enterprise_province_desc"), r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", "")
     chosen = chosen.withColumn(
         "province", F.when(F.coalesce(province, F.lit("")) == "", F.lit("(none)")).otherwise(province))
     return chosen.groupBy("day", "province").agg(

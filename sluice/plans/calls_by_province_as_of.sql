@@ -10,6 +10,7 @@ j AS (
     FROM c LEFT JOIN tenant_versions v
       ON v.run_status = 2 AND v.enterprise_account = c.acct AND v.sk_begin_date <= c.day AND c.day <= v.sk_end_date
 )
-SELECT day, CASE WHEN coalesce(trim(enterprise_province_desc), '') = '' THEN '(none)' ELSE trim(enterprise_province_desc) END AS province,
+SELECT day, CASE WHEN coalesce(regexp_replace(enterprise_province_desc, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') = '' THEN '(none)'
+            ELSE regexp_replace(enterprise_province_desc, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') END AS province,
        sum(calls)::BIGINT AS calls, count(DISTINCT enterprise_id) AS tenants
 FROM j WHERE rn = 1 GROUP BY 1, 2
