@@ -143,8 +143,10 @@ def deliver(
     """
     if batch_size <= 0:
         raise ValueError("batch size must be positive")
-    checked = cap_writers(check_records(records, reserved).select(
-        "type", "distinct_id", "event", "properties", "reason"), writers, shuffle)
+    cols = ["type", "distinct_id", "event", "properties", "reason"]
+    if "record_id" in records.columns:
+        cols.append("record_id")
+    checked = cap_writers(check_records(records, reserved).select(*cols), writers, shuffle)
     outcomes = checked.mapInArrow(_sender(transport, project, batch_size, job, run_date), OUTCOME_SCHEMA)
     outcomes.write.mode("errorifexists").parquet(outcomes_path)
     return records.sparkSession.read.parquet(outcomes_path)

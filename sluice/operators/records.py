@@ -34,21 +34,37 @@ def to_records(
     exclude=("feed", "type"),
     carry=(),
     renames: dict | None = None,
+    key_cols=None,
 ) -> DataFrame:
-    """Records from a flat typed frame; ``carry`` columns ride along outside the properties."""
+    """Records from a flat typed frame; ``carry`` columns ride along outside the properties.
+
+    With ``key_cols``, each record also gets ``record_id``: a SHA-256 of those
+    columns, the same on every rerun, so a collector can drop resent copies. It
+    is built from the caller's key, not the whole content, so real repeated rows
+    stay distinct when the key tells them apart.
+    """
     renames = PROPERTY_RENAMES if renames is None else renames
     skip = {id_col, *(c for c in (event_col,) if c), *exclude, *carry}
     props = [c for c in flat.columns if c not in skip]
     event = F.col(event_col) if event_col else F.lit(None).cast("string")
+    extra = []
+    if key_cols:
+        extra.append(record_id(list(key_cols)).alias("record_id"))
     return flat.select(
         F.lit(record_type).alias("type"),
         F.col(id_col).cast("string").alias("distinct_id"),
         event.alias("event"),
         F.struct(*[F.col(f"`{c}`").alias(renames.get(c, c)) for c in props]).alias("properties"),
         *[F.col(c) for c in carry],
+        *extra,
     )
 
 
+def record_id(key_cols: list[str]) -> Column:
+    """Stable id of a record from its key columns (NULLs included in the hash)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in key_cols]), {"ignoreNullFields": "false"}), 256)
+
+
 def _check_case_collisions(names: list[str]) -> None:
     seen: dict[str, str] = {}
     for n in names:

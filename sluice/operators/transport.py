@@ -20,8 +20,9 @@ class TransportError(RuntimeError):
 def wire_line(project: str, record: dict) -> str:
     """One JSON line: ``project, type, distinct_id, event, properties``."""
     event = json.dumps(record["event"]) if record.get("event") is not None else "null"
+    rid = ',"record_id":' + json.dumps(record["record_id"]) if record.get("record_id") is not None else ""
     return (
-        '{"project":' + json.dumps(project)
+        '{"project":' + json.dumps(project) + rid
         + ',"type":' + json.dumps(record["type"])
         + ',"distinct_id":' + json.dumps(record["distinct_id"])
         + ',"event":' + event

@@ -139,3 +139,18 @@ def test_sql_events_match_the_rows(spark):
     assert sorted(got) == sorted(expected)
     ids = sorted(r["distinct_id"] for r in events.collect())
     assert ids == sorted(str(r["enterprise_id"]) if r["enterprise_id"] is not None else "-1000" for r in rows)
+
+
+def test_record_ids_are_stable_and_sent(spark):
+    df = spark.createDataFrame([(1, "a", "x"), (2, "a", "x"), (2, "a", "x")], "k bigint, distinct_id string, v string")
+    flat = df.withColumn("event", F.lit("e1"))
+    ids = []
+    for _ in range(2):
+        out = tempfile.mkdtemp(prefix="deliver-")
+        from sluice.operators.records import to_records
+
+        records = to_records(flat, key_cols=["k"])
+        run = deliver_records(records, FileTransport(f"{out}/sent"), "p", out, "j", "d")
+        assert run.sent == 3
+        ids.append(sorted(line["record_id"] for line in _sent_lines(f"{out}/sent")))
+    assert ids[0] == ids[1] and len(set(ids[0])) == 2
