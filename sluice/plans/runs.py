@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from sluice.functions.validation import MAX_TEXT_LENGTH
 from sluice.operators.delivery import dry_run
-from sluice.operators.health import delivery_counts, run_health
+from sluice.operators.health import alarm_findings, delivery_counts, run_health
 from sluice.operators.records import to_records
 from sluice.operators.resolve import partition_days
 from sluice.operators.transport import FileTransport
@@ -106,6 +106,12 @@ def feed_run_health(spark: SparkSession, root: str | None) -> DataFrame:
         "dt", "feed", "sent", "failed", "flags")
 
 
+def health_alarms(spark: SparkSession, root: str | None) -> DataFrame:
+    """One alarm finding per flagged (day, feed) run of :func:`feed_run_health`,
+    for whatever pages the on-call team."""
+    return alarm_findings(feed_run_health(spark, root))
+
+
 # ---------------------------------------------------------------- backfill
 
 

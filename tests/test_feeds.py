@@ -218,3 +218,10 @@ def test_feed_volume_agrees_with_coverage(spark, root):
     daily = messaging.messaging_daily_by_tenant(spark, root).groupBy("dt", "feed").agg(F.sum("events").alias("n"))
     for r in daily.collect():
         assert vol[(r["dt"], r["feed"])]["events"] == r["n"]
+
+
+def test_every_flagged_run_raises_one_alarm(spark, root):
+    health = runs.feed_run_health(spark, root)
+    alarms = runs.health_alarms(spark, root)
+    assert alarms.count() == health.where(F.size("flags") > 0).count()
+    assert alarms.where(F.col("finding") == "").count() == 0
