@@ -193,15 +193,21 @@ def version_adoption(spark: SparkSession, root: str | None) -> DataFrame:
 
 
 def request_volume_cube(spark: SparkSession, root: str | None) -> DataFrame:
-    """Requests and users over all grouping sets of (day, platform, browser)."""
+    """Requests and users over all grouping sets of (day, platform, browser).
+
+    Rows are first collapsed to distinct (day, platform, browser, user) with their
+    request counts, so the eight-way expansion of the cube runs on those tuples
+    rather than on every request.
+    """
     log = table(spark, root, "server_actions").withColumn("browser", clean_null_text("browser"))
     user = F.when(F.col("eid").isNotNull() & F.col("employee_id").isNotNull(), F.struct("eid", "employee_id"))
-    return log.cube("dt", "platform", "browser").agg(
+    base = log.groupBy("dt", "platform", "browser", user.alias("_user")).agg(F.count(F.lit(1)).alias("_n"))
+    return base.cube("dt", "platform", "browser").agg(
         F.grouping("dt").cast("boolean").alias("g_dt"),
         F.grouping("platform").cast("boolean").alias("g_platform"),
         F.grouping("browser").cast("boolean").alias("g_browser"),
-        F.count(F.lit(1)).alias("requests"),
-        F.count_distinct(user).alias("users"),
+        F.sum("_n").cast("bigint").alias("requests"),
+        F.count_distinct("_user").alias("users"),
     )
 
 
