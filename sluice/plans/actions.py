@@ -148,11 +148,16 @@ def version_dictionary(spark: SparkSession, root: str | None) -> DataFrame:
 
 
 def hourly_request_volume(spark: SparkSession, root: str | None) -> DataFrame:
-    """Requests, users and tenants per partition hour and platform."""
+    """Requests, users and tenants per partition hour and platform.
+
+    Rows are collapsed to (hour, platform, tenant, user) with counts first, so the
+    two distinct counts work on those tuples instead of every request.
+    """
     log = table(spark, root, "server_actions")
+    base = log.groupBy("dt", "hr", "platform", "eid", "employee_id").agg(F.count(F.lit(1)).alias("_n"))
     user = F.when(F.col("eid").isNotNull() & F.col("employee_id").isNotNull(), F.struct("eid", "employee_id"))
-    return log.groupBy("dt", "hr", "platform").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_distinct(user).alias("users"),
+    return base.groupBy("dt", "hr", "platform").agg(
+        F.sum("_n").cast("bigint").alias("requests"), F.count_distinct(user).alias("users"),
         F.count_distinct("eid").alias("tenants"))
 
 
