@@ -135,11 +135,18 @@ def ambiguous_accounts(spark: SparkSession, root: str | None, run_date: str | No
 
 
 def tenant_daily_api_usage(spark: SparkSession, root: str | None) -> DataFrame:
-    """Per day and resolved tenant: events, errors, distinct applications and interfaces."""
+    """Per day and resolved tenant: events, errors, distinct applications and interfaces.
+
+    Events are first collapsed to (day, tenant, app, interface) with their event
+    and error counts, so the two distinct counts run on those tuples.
+    """
     events = api_events_by_day(table(spark, root, "api_calls"), table(spark, root, "tenant_versions"))
-    return events.groupBy("dt", "openapi_enterprise_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(~F.col("openapi_error_code").isin(0, MISSING_NUMBER)).alias("errors"),
+    base = events.groupBy("dt", "openapi_enterprise_id", "openapi_app_id", "openapi_interface").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(~F.col("openapi_error_code").isin(0, MISSING_NUMBER)).alias("_e"))
+    return base.groupBy("dt", "openapi_enterprise_id").agg(
+        F.sum("_n").cast("bigint").alias("events"),
+        F.sum("_e").cast("bigint").alias("errors"),
         F.count_distinct(F.nullif("openapi_app_id", F.lit(""))).alias("apps"),
         F.count_distinct(F.nullif("openapi_interface", F.lit(""))).alias("interfaces"),
     )

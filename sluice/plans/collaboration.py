@@ -166,14 +166,22 @@ def latest_feed_cells(spark: SparkSession, root: str | None) -> DataFrame:
 
 
 def feed_engagement_by_type(spark: SparkSession, root: str | None) -> DataFrame:
-    """Replies, receipts, likes, feeds and users per day and feed type."""
+    """Replies, receipts, likes, feeds and users per day and feed type.
+
+    Actions are collapsed to (day, type, feed, tenant, user) with per-kind counts
+    first, so the distinct counts run on those tuples.
+    """
     actions = table(spark, root, "feed_actions").select("dt", "feed_kind", "eid", "employee_id", "p_feed_id")
     enriched = with_feed_attributes(actions, table(spark, root, "feed_cells"), ["p_feed_type"])
+    base = enriched.groupBy("dt", "p_feed_type", "p_feed_id", "eid", "employee_id").agg(
+        F.count_if(F.col("feed_kind") == "reply").alias("_r"),
+        F.count_if(F.col("feed_kind") == "receipt").alias("_c"),
+        F.count_if(F.col("feed_kind") == "like").alias("_l"))
     user = F.when(F.col("eid").isNotNull() & F.col("employee_id").isNotNull(), F.struct("eid", "employee_id"))
-    return enriched.groupBy("dt", "p_feed_type").agg(
-        F.count_if(F.col("feed_kind") == "reply").alias("replies"),
-        F.count_if(F.col("feed_kind") == "receipt").alias("receipts"),
-        F.count_if(F.col("feed_kind") == "like").alias("likes"),
+    return base.groupBy("dt", "p_feed_type").agg(
+        F.sum("_r").cast("bigint").alias("replies"),
+        F.sum("_c").cast("bigint").alias("receipts"),
+        F.sum("_l").cast("bigint").alias("likes"),
         F.count_distinct("p_feed_id").alias("feeds"),
         F.count_distinct(user).alias("users"),
     )
