@@ -1,6 +1,6 @@
 """Collector naming and value rules, evaluated from the record schema.
 
-Names are checked once per schema field on the driver (they are part of the
+Names are checked once per schema field on the Spark driver (they are part of the
 plan, not of the data); what varies per row -- whether a badly named property is
 present, whether a list holds a NULL, whether a float is finite -- is a built-in
 expression, so validation runs inside the same code-generated stage as the feed.
