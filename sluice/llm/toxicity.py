@@ -8,11 +8,11 @@ to exactly zero, so the model that the executors get is small.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.words import BASE, batches, mix, split_words
@@ -107,27 +107,28 @@ def train_toxicity_model(
     return model
 
 
-def score_toxicity(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add score (0 to 1, higher for more toxic) for each whole text: returns id and score, one row for each input row.
+def toxicity_scorer(spark: SparkSession, model: np.ndarray) -> Callable[[Column], Column]:
+    """A function from a text column to its scores: 0 to 1, higher for more toxic.
 
     Each feature counts once in a text, however often it occurs. NULL and empty
     texts get the model's bias as their score.
     """
     at = np.flatnonzero(model[:-1])
-    shared = docs.sparkSession.sparkContext.broadcast((at, model[at], float(model[-1])))  # at most 2 ** BITS weights
+    shared = spark.sparkContext.broadcast((at, model[at], float(model[-1])))  # at most 2 ** BITS weights
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         at, weight, bias = shared.value
         dense = np.zeros(1 << BITS)
         dense[at] = weight
-        for frame in batches(frames):
-            words = split_words(frame["text"], lower=True)
-            found, owner = _features(words.hashes, words.owner())
-            used = dense[found] != 0
-            keys = np.unique(owner[used] << BITS | found[used])
-            total = np.bincount(keys >> BITS, weights=dense[keys & ((1 << BITS) - 1)], minlength=len(frame)) + bias
-            yield pd.DataFrame({"id": frame["id"], "score": 1 / (1 + np.exp(-np.clip(total, -35, 35)))})
-
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInPandas(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
+        for text in texts:
+            out = [np.zeros(0)]
+            for frame in batches([text.to_frame("text")]):
+                words = split_words(frame["text"], lower=True)
+                found, owner = _features(words.hashes, words.owner())
+                used = dense[found] != 0
+                keys = np.unique(owner[used] << BITS | found[used])
+                total = np.bincount(keys >> BITS, weights=dense[keys & ((1 << BITS) - 1)], minlength=len(frame)) + bias
+                out.append(1 / (1 + np.exp(-np.clip(total, -35, 35))))
+            yield pd.Series(np.concatenate(out))
+
+    return F.pandas_udf(score, "double")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -66,6 +67,13 @@ def _build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | N
         return None
 
 
+def _with_scheme(spark: SparkSession, folder: str) -> str:
+    """The folder as the cluster's default file system names it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return full.replace("file:/", "file:///", 1) if re.match("file:/[^/]", full) else full
+
+
 def write_archives(
     pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", date: str | None = None
 ) -> None:
@@ -76,6 +84,7 @@ def write_archives(
     html is an empty payload. Other columns are left out. date: when the pages were
     fetched, by default now.
     """
+    folder = _with_scheme(pages.sparkSession, folder)
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
@@ -150,6 +159,7 @@ def read_archives(spark: SparkSession, folder: str, id_type: str = "long", with_
     payload is the stored one: NULL for revisits, and left out unless with_payload.
     Fails if a payload doesn't have the digest that its record states.
     """
+    folder = _with_scheme(spark, folder)
 
     def number(field: str) -> str:
         return unquote(field.removeprefix("<urn:page:").removesuffix(">"))
