@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def _offset(zone: Column) -> Column:
     for name, offset in ZONE_OFFSETS.items():
         expr = expr.when(F.upper(zone) == name, F.lit(offset))
     # GMT+hh:mm / UTC-hhmm / +hh:mm spell their offset out.
-    spelled = F.regexp_extract(zone, r"^(?:[A-Za-z]+)?([+-])(\d{1,2}):?(\d{2})$", 0)
+    spelled = F.regexp_extract(zone, r"^(?i:GMT|UTC)?([+-])(\d{1,2}):?(\d{2})$", 0)
     sign = F.regexp_extract(zone, r"([+-])", 1)
     hours = F.lpad(F.regexp_extract(zone, r"[+-](\d{1,2}):?\d{2}$", 1), 2, "0")
     minutes = F.regexp_extract(zone, r"[+-]\d{1,2}:?(\d{2})$", 1)
@@ -53,9 +55,17 @@ def parse_plain_timestamp(text, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 
 def utc_format(ts, fmt: str) -> Column:
-    """Text of an instant as seen in UTC, whatever the session time zone."""
+    """Text of an instant as seen in UTC, whatever the session time zone.
+
+    ``fmt`` may hold ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm``, ``ss`` and separators.
+    """
     t = ts if isinstance(ts, Column) else F.col(ts)
-    return F.date_format(F.to_utc_timestamp(t, F.current_timezone()), fmt)
+    # A zone's skipped hours can't be told as its local time, so no local time is involved.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    text = (epoch + F.make_dt_interval(secs=F.unix_seconds(t).cast("decimal(18,6)"))).cast("string")
+    places = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
+    parts = [x for x in re.split("(yyyy|MM|dd|HH|mm|ss)", fmt) if x]
+    return F.concat(*[F.substring(text, *places[x]) if x in places else F.lit(x) for x in parts])
 
 
 def utc_day(ts) -> Column:

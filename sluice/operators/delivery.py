@@ -93,7 +93,7 @@ def _sender(transport, project: str, batch_size: int, job: str, run_date: str |
                 conn.send(pending)
                 done = [outcome(r, True, None) for r in pending]
             except Exception as exc:
-                msg = f"send_failed: {type(exc).__name__}: {exc}"[:500]
+                msg = f"send_failed: {type(exc).__name__}: {exc}"
                 done = [outcome(r, False, msg) for r in pending]
             pending.clear()
             return done

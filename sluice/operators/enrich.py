@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import broadcast_if_small
 from sluice.sources.cells import FEED_QUALIFIERS, latest_cells
 
 
@@ -45,12 +44,13 @@ def feed_lookup_key(tenant: Column, feed: Column) -> Column:
 def lookup_attributes(facts: DataFrame, cells: DataFrame, key: Column, qualifiers=FEED_QUALIFIERS) -> DataFrame:
     """Add the newest value of each qualifier for the fact's cell row key.
 
-    The cells are first reduced to one row per key (one hash aggregate), then
+    Only cells of keys that the facts have are reduced to one row per key, then
     left-joined once on the key; a missing row or cell leaves NULLs and keeps the
     fact. Replaces a lookup request per fact with one distributed join.
     """
-    latest = latest_cells(cells, qualifiers).withColumnRenamed("row_key", "_cell_key")
     keyed = facts.withColumn("_fact_key", key)
+    wanted = keyed.select(F.col("_fact_key").alias("row_key")).distinct()
+    latest = latest_cells(cells.join(wanted, "row_key", "left_semi"), qualifiers).withColumnRenamed("row_key", "_cell_key")
     return keyed.join(latest, keyed["_fact_key"] == latest["_cell_key"], "left").drop("_fact_key", "_cell_key")
 
 
@@ -60,9 +60,9 @@ def backfill_from_dictionary(
     """``out`` = ``name`` if non-empty, else the dictionary value of a non-empty
     ``code``, else ``''``. Never overwrites a present name.
 
-    The dictionary is broadcast only after its row count is checked.
+    Whether the dictionary is broadcast is left to its measured size.
     """
-    d = broadcast_if_small(dictionary.select(F.col(key).alias("_code"), F.col(value).alias("_name")))
+    d = dictionary.select(F.col(key).alias("_code"), F.col(value).alias("_name"))
     joined = df.join(d, (df[code] == d["_code"]) & (df[code] != F.lit("")), "left")
     filled = (
         F.when(F.coalesce(F.col(name), F.lit("")) != "", F.col(name))

@@ -101,44 +101,32 @@ def _field_names(records: DataFrame) -> list[T.StructField]:
 def promote_time_and_ip(records: DataFrame) -> DataFrame:
     """Per row: a non-NULL ``time`` moves to ``$time`` (``create_time`` stays);
     otherwise a non-NULL ``create_time`` moves; a non-NULL ``ip`` moves to ``$ip``.
-    Names are case-sensitive and values are not converted."""
-    fields = _field_names(records)
-    names = [f.name for f in fields]
+    Where none moves, a ``$time`` or ``$ip`` that the row has already stays.
+
+    Names are case-sensitive and values are not converted: only columns of one type
+    can move, that of ``$time`` if it exists, or else the first that is a point in
+    time. Columns of other types keep their names.
+    """
+    types = {f.name: f.dataType for f in _field_names(records)}
     p = F.col("properties")
-    has_time, has_create, has_ip = "time" in names, "create_time" in names, "ip" in names
-    if not (has_time or has_create or has_ip):
-        return records
-    out = []
-    for f in fields:
-        c = p.getField(f.name)
-        if f.name == "time":
-            continue
-        if f.name == "create_time" and has_create:
-            moved = c.isNotNull() if not has_time else (p.getField("time").isNull() & c.isNotNull())
-            out.append(F.when(~moved, c).alias(f.name))
+    values = {name: p.getField(name) for name in types}
+    for target, sources in (("$time", ("time", "create_time")), ("$ip", ("ip",))):
+        found = [n for n in sources if n in types]
+        if not found:
             continue
-        if f.name == "ip":
-            continue
-        if (f.name == "$time" and (has_time or has_create)) or (f.name == "$ip" and has_ip):
-            continue
-        out.append(c.alias(f.name))
-    if has_time or has_create:
-        t = p.getField("time") if has_time else None
-        ct = p.getField("create_time") if has_create else None
-        types = {f.name: f.dataType for f in fields}
-        if has_time and has_create and types["time"] != types["create_time"]:
-            t_type = types["time"]
-            ct_type = types["create_time"]
-            time_like = (T.TimestampType, T.DateType)
-            if isinstance(t_type, time_like) and isinstance(ct_type, time_like):
-                t, ct = t.cast("timestamp"), ct.cast("timestamp")
-            else:
-                t, ct = t.cast("string"), ct.cast("string")
-        promoted = F.coalesce(*[x for x in (t, ct) if x is not None])
-        out.append(promoted.alias("$time"))
-    if has_ip:
-        out.append(p.getField("ip").alias("$ip"))
-    return records.withColumn("properties", F.struct(*out))
+        instants = [types[n] for n in found if isinstance(types[n], (T.TimestampType, T.DateType))]
+        kind = types.get(target) or (instants or [types[found[0]]])[0]
+        movable = [n for n in found if types[n] == kind]
+        promoted = F.coalesce(*[p.getField(n) for n in movable + [target] * (target in types)])
+        if movable == ["time", "create_time"]:
+            values["create_time"] = F.when(p.getField("time").isNotNull(), p.getField("create_time"))
+            values.pop("time")
+        elif movable:
+            values.pop(movable[0])
+        if movable:
+            values.pop(target, None)
+            values[target] = promoted
+    return records.withColumn("properties", F.struct(*[value.alias(name) for name, value in values.items()]))
 
 
 def escape_reserved(records: DataFrame, reserved=RESERVED_NAMES, ip_from: str | None = "IP") -> DataFrame:

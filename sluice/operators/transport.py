@@ -8,10 +8,11 @@ the task carries on with the next one.
 from __future__ import annotations
 
 import json
-import os
 import urllib.request
 import uuid
 
+from pyarrow import fs
+
 
 class TransportError(RuntimeError):
     """A batch was refused."""
@@ -31,7 +32,8 @@ def wire_line(project: str, record: dict) -> str:
 
 
 class FileConnection:
-    def __init__(self, path: str, project: str, refuse):
+    def __init__(self, storage: fs.FileSystem, path: str, project: str, refuse):
+        self._storage = storage
         self._path = path
         self._project = project
         self._refuse = refuse
@@ -41,8 +43,8 @@ class FileConnection:
         if self._refuse is not None and self._refuse(batch):
             raise TransportError("batch refused")
         if self._handle is None:
-            self._handle = open(self._path, "w", encoding="utf-8")
-        self._handle.write("\n".join(wire_line(self._project, r) for r in batch) + "\n")
+            self._handle = self._storage.open_output_stream(self._path)
+        self._handle.write(("\n".join(wire_line(self._project, r) for r in batch) + "\n").encode())
         self._handle.flush()
 
     def close(self) -> None:
@@ -54,7 +56,8 @@ class FileConnection:
 class FileTransport:
     """Writes accepted batches as JSON lines below ``folder`` (one file per task attempt).
 
-    ``folder`` must be visible to every executor. ``refuse`` (a picklable callable
+    ``folder`` is an absolute path or a URI (``hdfs://``, ``s3://``, ``file://``) on storage
+    that every executor sees. ``refuse`` (a picklable callable
     taking a batch) lets tests make the collector reject chosen batches.
     """
 
@@ -63,9 +66,10 @@ class FileTransport:
         self.refuse = refuse
 
     def open(self, project: str, partition: int, attempt: int) -> FileConnection:
-        os.makedirs(self.folder, exist_ok=True)
+        storage, folder = fs.FileSystem.from_uri(self.folder)
+        storage.create_dir(folder, recursive=True)
         name = f"part-{partition:05d}-{attempt}-{uuid.uuid4().hex[:8]}.jsonl"
-        return FileConnection(os.path.join(self.folder, name), project, self.refuse)
+        return FileConnection(storage, f"{folder}/{name}", project, self.refuse)
 
 
 class HttpConnection:

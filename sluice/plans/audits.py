@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.operators.components import connected_components
 from sluice.plans.common import table
 from sluice.session import shared_dir
 
@@ -161,35 +162,20 @@ def user_device_edges(spark: SparkSession, root: str | None) -> DataFrame:
         & ~F.col("device_id").isin(list(INVALID_DEVICES))).distinct()
 
 
-def connected_users(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_users(edges: DataFrame) -> DataFrame:
     """Label every user with the smallest (tenant_id, user_id) of its connected
     part of the user-device graph; returns ``(u, label)`` with ``u`` a struct.
 
-    Only devices shared by two or more users can link users, so propagation runs
-    on those links alone; every other user is its own component. Min-label
-    propagation moves two hops per round (user -> device -> user) with map-side
-    combined aggregates; labels are checkpointed to the shared folder each round
-    to keep the lineage short. Stops when no label changes; rounds grow with the
-    diameter of the shared-device graph, not with its size.
+    Each user of a device is linked to the device's smallest user, so a device
+    adds as many links as it has users. Users without a shared device are their
+    own component.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    user = F.struct("tenant_id", "user_id")
-    links = edges.select(user.alias("u"), "device_id")
-    shared = links.groupBy("device_id").agg(F.count(F.lit(1)).alias("_users")).where(F.col("_users") >= 2)
-    linking = links.join(shared.select("device_id"), "device_id", "left_semi").checkpoint()
-    labels = linking.select("u").distinct().withColumn("label", F.col("u"))
-    for _ in range(max_rounds):
-        device_label = linking.join(labels, "u").groupBy("device_id").agg(F.min("label").alias("dl"))
-        proposed = linking.join(device_label, "device_id").groupBy("u").agg(F.min("dl").alias("nl"))
-        updated = labels.join(proposed, "u", "left").select(
-            "u", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("nl") < F.col("label"), F.lit(False)).alias("_changed")).checkpoint()
-        labels = updated.select("u", "label")
-        if updated.where(F.col("_changed")).limit(1).count() == 0:
-            everyone = links.select("u").distinct()
-            return everyone.join(labels, "u", "left").select("u", F.coalesce("label", "u").alias("label"))
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    links = edges.select(F.struct("tenant_id", "user_id").alias("u"), "device_id")
+    hubs = links.groupBy("device_id").agg(F.min("u").alias("hub"), F.count(F.lit(1)).alias("_users"))
+    shared = links.join(hubs.where("_users > 1"), "device_id").select(F.col("u").alias("a"), F.col("hub").alias("b"))
+    labels = connected_components(shared).select(F.col("node").alias("u"), F.col("component").alias("label"))
+    everyone = links.select("u").distinct()
+    return everyone.join(labels, "u", "left").select("u", F.coalesce("label", "u").alias("label"))
 
 
 def device_user_components(spark: SparkSession, root: str | None) -> DataFrame:
@@ -197,7 +183,7 @@ def device_user_components(spark: SparkSession, root: str | None) -> DataFrame:
     shared_dir(spark)
     # Read the two sources once; every later step reuses the stored edge list.
     edges = user_device_edges(spark, root).checkpoint()
-    labels = connected_users(edges)
+    labels = connected_users(edges).checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("users"))
     devices = edges.select(F.struct("tenant_id", "user_id").alias("u"), "device_id").join(labels, "u").groupBy(
         "label").agg(F.count_distinct("device_id").alias("devices"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,14 @@ def day_or_latest(facts: DataFrame, run_date: str | None) -> str:
 
 
 def hour_or_latest(facts: DataFrame, run_date: str | None, hour: str | None) -> tuple[str, str]:
-    """The given (day, hour), or the newest partition hour present (of the given day)."""
+    """The given (day, hour), or the newest partition that fits what is given."""
     if run_date is not None and hour is not None:
         return normalize_date(run_date), str(hour)
     if run_date is not None:
         day = normalize_date(run_date)
         return latest_partition(facts.where(F.col("dt") == day), with_hour=True)
+    if hour is not None:
+        return latest_partition(facts.where(F.col("hr") == str(hour)), with_hour=True)
     return latest_partition(facts, with_hour=True)
 
 
@@ -69,8 +72,11 @@ def deliver_records(
 
     ``out_dir`` must be a fresh folder on storage every executor sees; the
     outcomes go to ``out_dir/outcomes`` and failures to ``out_dir/dead_letters``
-    (partitioned by job and run date, absent when nothing failed).
+    (partitioned by job and run date, absent when nothing failed). A dashed run
+    date is stored without its dashes.
     """
+    if run_date is not None and re.fullmatch(r"\d{4}-\d{2}-\d{2}", run_date):
+        run_date = normalize_date(run_date)
     outcomes = deliver(
         records, transport, project, f"{out_dir}/outcomes", job=job, run_date=run_date,
         batch_size=batch_size, writers=writers, shuffle=shuffle,

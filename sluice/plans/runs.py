@@ -3,8 +3,7 @@ value truncation and the line tokenizer."""
 
 from __future__ import annotations
 
-import json
-import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from sluice.plans import actions, api, generic, logins, messaging
 from sluice.plans.common import day_or_latest, deliver_flat, table
 from sluice.session import run_dir
 from sluice.sources.sql import load_query_text
-from sluice.sources.tables import normalize_date
+from sluice.sources.tables import normalize_date, path_kind
 
 OUTCOME_OUT = ("project", "type", "distinct_id", "event", "properties", "ok", "reason")
 DRY_RUN_FEEDS = ("action_events_daily", "api_events_daily", "message_events", "login_events", "sql_events")
@@ -117,23 +116,13 @@ def health_alarms(spark: SparkSession, root: str | None) -> DataFrame:
 
 def _finished(spark: SparkSession, state_dir: str) -> set[str]:
     path = f"{state_dir}/finished"
-    if "://" in state_dir:
-        try:
-            return {r[0] for r in spark.read.text(path).collect()}
-        except Exception:
-            return set()
-    if not os.path.isdir(path):
-        return set()
-    return {n[:-5] for n in os.listdir(path) if n.endswith(".done")}
+    return {r["day"] for r in spark.read.json(path, "day string").collect()} if path_kind(spark, path) else set()
 
 
-def _mark_finished(spark: SparkSession, state_dir: str, day: str, summary: dict) -> None:
-    if "://" in state_dir:
-        spark.createDataFrame([(day,)], "value string").write.mode("append").text(f"{state_dir}/finished")
-        return
-    os.makedirs(f"{state_dir}/finished", exist_ok=True)
-    with open(f"{state_dir}/finished/{day}.done", "w", encoding="utf-8") as fh:
-        json.dump(summary, fh)
+def _mark_finished(spark: SparkSession, state_dir: str, day: str, run: str | None, sent: int, failed: int) -> None:
+    """Note a finished day and the delivery run below ``runs`` that finished it."""
+    row = spark.createDataFrame([(day, run, sent, failed)], "day string, run string, sent long, failed long")
+    row.coalesce(1).write.mode("append").json(f"{state_dir}/finished")
 
 
 def day_range(first: str, last: str) -> list[str]:
@@ -167,21 +156,21 @@ def backfill_api_events(spark: SparkSession, root: str | None, first: str, last:
         events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "run_date").parquet(events_root)
         for day in group:
-            summary = {}
+            name, sent, failed = None, 0, 0
             if transport is not None:
+                name = f"{day}-{uuid.uuid4().hex}"  # a stopped attempt leaves its folder behind
                 stored = spark.read.parquet(events_root).where(F.col("run_date") == day).drop("run_date")
-                run = deliver_flat(stored, transport, project, f"{state_dir}/runs/{day}", "api_events_daily", day,
+                run = deliver_flat(stored, transport, project, f"{state_dir}/runs/{name}", "api_events_daily", day,
                                    writers=10)
-                summary = {"sent": run.sent, "failed": run.failed}
-            _mark_finished(spark, state_dir, day, summary)
+                sent, failed = run.sent, run.failed
+            _mark_finished(spark, state_dir, day, name, sent, failed)
     finished = _finished(spark, state_dir)
     wanted = [d for d in day_range(first, last) if d in finished]
     fields = api.api_events(calls, versions, normalize_date(first)).schema.fields
     schema = T.StructType([T.StructField("run_date", T.StringType()), *fields])
-    try:
-        stored = spark.read.schema(schema).parquet(events_root)
-    except Exception:
+    if path_kind(spark, events_root) is None:
         return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).parquet(events_root)
     return stored.where(F.col("run_date").isin(wanted)).select("run_date", *api.API_EVENT_COLUMNS)
 
 

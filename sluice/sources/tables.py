@@ -8,7 +8,6 @@ predicate into the Parquet reader of a flat file.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +17,13 @@ from pyspark.sql import types as T
 PARTITION_COLUMNS = ("dt", "hr")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"file"``, ``"folder"`` or None if there is nothing, on the storage that Spark reads the path from."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not storage.exists(hadoop_path):
+        return None
+    return "folder" if storage.getFileStatus(hadoop_path).isDirectory() else "file"
 
 
 def read_table(spark: SparkSession, root: str | None, name: str) -> DataFrame:
@@ -39,11 +38,12 @@ def read_table(spark: SparkSession, root: str | None, name: str) -> DataFrame:
         return spark.table(name)
     base = root.rstrip("/")
     path = f"{base}/{name}.parquet"
-    if not _exists(spark, path):
+    if path_kind(spark, path) is None:
         path = f"{base}/{name}"
-    inferred = spark.read.parquet(path).schema
+    found = spark.read.parquet(path)
+    inferred = found.schema
     if not any(f.name in PARTITION_COLUMNS and not isinstance(f.dataType, T.StringType) for f in inferred):
-        return spark.read.parquet(path)
+        return found
     fixed = T.StructType(
         [
             T.StructField(f.name, T.StringType(), True) if f.name in PARTITION_COLUMNS else f
@@ -108,17 +108,3 @@ def latest_partition(df: DataFrame, with_hour: bool = False) -> tuple[str, str |
     if row is None or row["m"] is None:
         raise ValueError("table has no partitions")
     return row["m"], None
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least the cluster's cores when it arrives in fewer
-    partitions (a table stored as one large row group scans as one task).
-
-    Meant for the point just after the partition filter and before heavy
-    row-wise work; an input that already has enough partitions is left alone,
-    so at scale this adds no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
