@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.words import batches, gram_hashes, mix, split_words
@@ -109,24 +109,45 @@ def sketches(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def _neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows sorted by value and id: pair each document with the two before it and the first at its value."""
-    value, last = np.zeros(0, dtype=np.int64), np.zeros((0, 2), dtype=np.int64)
+    """Rows sorted by value: pair each document with the two before it at the same value."""
+    last = None
     for frame in frames:
-        values = np.concatenate([value, frame["value"].to_numpy()])
-        ids = np.concatenate([last[:, 0], frame["id"].to_numpy()])
-        heads = np.concatenate([last[:, 1], np.full(len(frame), -1, dtype=np.int64)])
-        start = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-        run = np.repeat(start, np.diff(np.append(start, len(values))))
-        head = np.where(heads[run] >= 0, heads[run], ids[run])
-        pairs = [np.column_stack([head, ids, values])[len(value) :]]
+        rows = frame if last is None else pd.concat([last, frame])
+        seen = len(rows) - len(frame)
+        ids, values = rows["id"].to_numpy(), rows["value"].to_numpy()
         for back in (1, 2):
-            same = np.flatnonzero(values[back:] == values[:-back]) + back
-            same = same[same >= len(value)]
-            pairs.append(np.column_stack([ids[same - back], ids[same], values[same]]))
-        value, last = values[-2:], np.column_stack([ids, head])[-2:]
-        found = np.concatenate(pairs)
-        found = found[found[:, 0] != found[:, 1]]
-        yield pd.DataFrame({"a": found[:, 0], "b": found[:, 1], "weight": 1 + (found[:, 2] & 1)})
+            at = np.arange(max(seen, back), len(rows))
+            at = at[values[at] == values[at - back]]
+            yield pd.DataFrame({"a": ids[at - back], "b": ids[at], "value": values[at]})
+        last = rows.iloc[-2:]
+
+
+def _following(value: Column, i: Column) -> Column:
+    """A value with the start of the two after it, by which documents that also agree there sort together."""
+    after = [F.get("meets", (i + k) % F.size("meets")) for k in (1, 2)]
+    tail = after[0].bitwiseAND(F.lit(-(1 << 32))).bitwiseOR(F.shiftrightunsigned(after[1], 32))
+    return F.struct(value.alias("value"), tail.alias("tail"))
+
+
+def candidate_pairs(meeting: DataFrame) -> DataFrame:
+    """Pairs of documents to compare, a < b, from each id and the values at which it meets others.
+
+    At each value a document is paired with the most central one there, which has the
+    most values in common with others, and with its neighbours in the order of the
+    values that follow. So copies of a text find it even if they are less like each
+    other, and a value that many documents have doesn't give all their pairs.
+    """
+    values = meeting.select("id", F.inline(F.transform("meets", _following)))
+    common = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    met = values.join(common, "value").checkpoint()
+    rank = met.groupBy("id").agg(F.sum(F.floor(F.log2("n") * 8)).alias("rank"))
+    central = met.select("id", "value").join(rank, "id").groupBy("value").agg(F.max(F.struct("rank", "id"))["id"].alias("centre"))
+    with_centre = met.join(central, "value").select(F.col("centre").alias("a"), F.col("id").alias("b"), "value").where("a <> b")
+    ordered = met.select("id", "value", "tail").repartitionByRange("value", "tail", "id").sortWithinPartitions("value", "tail", "id")
+    pairs = with_centre.union(ordered.mapInPandas(_neighbours, "a long, b long, value long"))
+    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    # Odd values stand for single shingles; of the others, similar documents have several.
+    return pairs.agg(F.sum(1 + F.col("value").bitwiseAND(F.lit(1))).alias("weight")).where("weight > 1").select("a", "b")
 
 
 def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,9 +174,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     to, the document's own included. NULL and empty texts link with nothing. Ids have
     to be integers; other columns are left out.
 
-    Documents with equal sets are represented by the first of them. At each value
-    where representatives meet, each is compared with the two before it and the first;
-    in larger groups links go over several of them.
+    Documents with equal sets are represented by the first of them.
     """
     shared_dir(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -173,10 +192,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     salted = filled.select("id", *digest, F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int").alias("salt"))
     copies = salted.join(first, [*digest, "salt"]).where("id <> first").select("id", "first").checkpoint()
 
-    values = filled.join(copies, "id", "left_anti").select("id", F.explode("meets").alias("value"))
-    met = values.repartitionByRange("value", "id").sortWithinPartitions("value", "id")
-    pairs = met.mapInPandas(_neighbours, "a long, b long, weight long").groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-    pairs = pairs.where("weight > 1").select("a", "b").checkpoint()
+    pairs = candidate_pairs(filled.join(copies, "id", "left_anti").select("id", "meets")).checkpoint()
     with_a = pairs.join(source.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     with_both = with_a.join(source.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     links = with_both.select("a", "b", "text_a", "text_b").mapInPandas(_linked, "a long, b long")

@@ -35,6 +35,24 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_near_duplicates_are_linked_through_the_text_they_were_copied_from(spark):
+    rng = random.Random(11)
+
+    def edited(words):
+        """A copy that still links to its source, but not to the source's other copies."""
+        out = list(words)
+        for at in rng.sample(range(5, 395, 6), 11):
+            out[at] = f"new{rng.randrange(10**9)}"
+        return out
+
+    source = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    branch = edited(source)
+    texts = [*(edited(source) for _ in range(300)), source, *(edited(branch) for _ in range(300)), branch]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["component_id"] for r in got.collect()} == {0}
+
+
 def test_repeated_passages_match_all_windows(docs, texts):
     first, want = {}, {}
     for i in sorted(texts):
