@@ -6,7 +6,7 @@ turn a miss into a NULL-padded match.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.sources.tables import normalize_date
@@ -49,27 +49,19 @@ def tenant_pairs_as_of(dim: DataFrame, run_date: str) -> DataFrame:
     return distinct_pairs(dimension_as_of(dim, run_date).where(F.col("enterprise_account").isNotNull()))
 
 
-def tenant_pairs_by_day(dim: DataFrame, days: list[str]) -> DataFrame:
-    """Distinct (dt, enterprise_id, enterprise_account) valid and active on each of ``days``.
+def tenant_ranges(dim: DataFrame) -> DataFrame:
+    """The ranges of days on which each (enterprise_id, enterprise_account) is valid and active.
 
-    ``days`` are partition values (a bounded, metadata-sized list). Each version
-    row expands to the days of the list it covers, compared as text exactly like
-    the single-day filter, so the result can be equi-joined on (dt, account).
+    Overlapping versions of a pair are merged, so a day is in one range of a pair at
+    most and there are never more ranges than versions. Dates compare as text, like
+    the single-day filter.
     """
-    days = sorted({normalize_date(d) for d in days})
-    if not days:
-        return dim.sparkSession.createDataFrame([], "dt string, enterprise_id bigint, enterprise_account string")
-    candidates = F.array(*[F.lit(d) for d in days])
-    active = dim.where(
-        (F.col("run_status") == ACTIVE_STATUS)
-        & F.col("enterprise_account").isNotNull()
-        & F.col("sk_begin_date").isNotNull()
-        & F.col("sk_end_date").isNotNull()
-        & (F.col("sk_begin_date") <= F.lit(days[-1]))
-        & (F.col("sk_end_date") >= F.lit(days[0]))
-    )
-    covered = F.filter(candidates, lambda d: (F.col("sk_begin_date") <= d) & (d <= F.col("sk_end_date")))
-    return (
-        active.select(F.explode(covered).alias("dt"), "enterprise_id", "enterprise_account")
-        .distinct()
-    )
+    pair = ["enterprise_id", "enterprise_account"]
+    begin, end = "sk_begin_date", "sk_end_date"
+    active = dim.where((F.col("run_status") == ACTIVE_STATUS) & F.col("enterprise_account").isNotNull())
+    versions = active.where(F.col(begin) <= F.col(end)).groupBy(*pair, begin).agg(F.max(end).alias(end))
+    in_order = Window.partitionBy(*pair).orderBy(begin)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = versions.withColumn("_new", F.coalesce(F.col(begin) > reached, F.lit(True)).cast("int"))
+    ranges = starts.withColumn("_range", F.sum("_new").over(in_order))
+    return ranges.groupBy(*pair, "_range").agg(F.min(begin).alias(begin), F.max(end).alias(end)).drop("_range")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.cleaning import DEFAULT_ACCOUNT
-from sluice.operators.dimension import tenant_pairs_as_of, tenant_pairs_by_day
+from sluice.operators.dimension import tenant_pairs_as_of, tenant_ranges
 
 RESOLVED = "_tenant_id"
 # Keys known to be hot: every blank account falls onto the default account.
@@ -38,7 +38,6 @@ def resolve_tenant(
     run_date: str | None,
     key: str,
     miss: int,
-    days: list[str] | None = None,
     hot_keys=HOT_KEYS,
     buckets: int = HOT_KEY_BUCKETS,
 ) -> DataFrame:
@@ -46,8 +45,7 @@ def resolve_tenant(
 
     Adds column ``_tenant_id``: the matched ``enterprise_id``, or ``miss``. An
     account valid under k distinct ids yields k rows; a miss keeps its one row.
-    With ``run_date=None`` each fact is resolved as of its own ``dt`` (``days``
-    lists the partition values present).
+    With ``run_date=None`` each fact is resolved as of its own ``dt``.
 
     The join is an equi-join; AQE chooses broadcast or sort-merge from the
     measured size of the filtered dimension. The default account shared by every
@@ -63,21 +61,13 @@ def resolve_tenant(
         cond = (facts[key] == pairs["_pair_account"]) & (facts["_salt"] == pairs["_pair_salt"])
         joined = facts.join(pairs, cond, "left")
     else:
-        if days is None:
-            raise ValueError("days is required when resolving by each row's dt")
-        pairs = tenant_pairs_by_day(dim, days).select(
-            F.col("dt").alias("_pair_dt"),
-            F.col("enterprise_id").alias(RESOLVED),
-            F.col("enterprise_account").alias("_pair_account"),
+        pairs = tenant_ranges(dim).select(
+            F.col("enterprise_id").alias(RESOLVED), F.col("enterprise_account").alias("_pair_account"),
+            F.col("sk_begin_date").alias("_begin"), F.col("sk_end_date").alias("_end"),
         )
         facts, pairs = salt_hot_keys(facts, pairs, key, "_pair_account", hot_keys, buckets)
-        cond = ((facts["dt"] == pairs["_pair_dt"]) & (facts[key] == pairs["_pair_account"])
-                & (facts["_salt"] == pairs["_pair_salt"]))
-        joined = facts.join(pairs, cond, "left").drop("_pair_dt")
+        cond = ((facts[key] == pairs["_pair_account"]) & (facts["_salt"] == pairs["_pair_salt"])
+                & (pairs["_begin"] <= facts["dt"]) & (facts["dt"] <= pairs["_end"]))
+        joined = facts.join(pairs, cond, "left").drop("_begin", "_end")
     return joined.drop("_pair_account", "_salt", "_pair_salt").withColumn(
         RESOLVED, F.coalesce(F.col(RESOLVED), F.lit(miss).cast("bigint")))
-
-
-def partition_days(facts: DataFrame) -> list[str]:
-    """Distinct non-NULL ``dt`` values of a fact table (partition metadata)."""
-    return sorted(r[0] for r in facts.select("dt").where(F.col("dt").isNotNull()).distinct().collect())

@@ -14,7 +14,7 @@ from sluice.functions.cleaning import (
 )
 from sluice.functions.dates import utc_day, utc_format, utc_hour_start
 from sluice.operators.dimension import ACTIVE_STATUS, OPEN_END, tenant_pairs_as_of
-from sluice.operators.resolve import RESOLVED, partition_days, resolve_tenant
+from sluice.operators.resolve import RESOLVED, resolve_tenant
 from sluice.plans.common import day_or_latest, deliver_flat, hour_or_latest, table
 from sluice.sources.tables import scan_partition
 
@@ -59,10 +59,11 @@ def api_events(calls: DataFrame, versions: DataFrame, run_date: str, hour: str |
 def api_events_by_day(calls: DataFrame, versions: DataFrame, days: list[str] | None = None) -> DataFrame:
     """:func:`api_events` for every partition day at once, each call resolved with
     its own ``dt`` as the run date; adds column ``dt``."""
-    days = partition_days(calls) if days is None else days
-    src = calls.select(*CALL_COLUMNS).where(F.col("dt").isin(days))
+    src = calls.select(*CALL_COLUMNS)
+    if days is not None:
+        src = src.where(F.col("dt").isin(days))
     keyed = src.withColumn("_key", default_blank_key("enterprise_account"))
-    return _shape_api(resolve_tenant(keyed, versions, None, "_key", UNRESOLVED_API, days=days), keep=("dt",))
+    return _shape_api(resolve_tenant(keyed, versions, None, "_key", UNRESOLVED_API), keep=("dt",))
 
 
 def api_events_daily(spark: SparkSession, root: str | None, run_date: str | None = None) -> DataFrame:
@@ -157,15 +158,14 @@ def tenant_resolution_coverage(spark: SparkSession, root: str | None) -> DataFra
     that fan out to several tenants."""
     calls = table(spark, root, "api_calls")
     versions = table(spark, root, "tenant_versions")
-    days = partition_days(calls)
-    src = calls.select("enterprise_account", "dt").where(F.col("dt").isin(days))
+    src = calls.select("enterprise_account", "dt")
     # Resolution depends only on (dt, key): count calls per key first, then join the
     # much smaller key table to the dimension.
     per_key = src.groupBy("dt", default_blank_key("enterprise_account").alias("_key")).agg(
         F.count(F.lit(1)).alias("_calls"),
         F.count_if(F.coalesce(F.col("enterprise_account"), F.lit("")) == "").alias("_default"),
     )
-    resolved = resolve_tenant(per_key, versions, None, "_key", UNRESOLVED_API, days=days)
+    resolved = resolve_tenant(per_key, versions, None, "_key", UNRESOLVED_API)
     per_key_ids = resolved.groupBy("dt", "_key").agg(
         F.first("_calls").alias("_calls"),
         F.first("_default").alias("_default"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.cleaning import EPOCH, EPOCH_DAY, MISSING_NUMBER, fill_null
@@ -166,6 +166,22 @@ def new_devices_per_day(spark: SparkSession, root: str | None) -> DataFrame:
         F.count(F.lit(1)).alias("active_devices"))
 
 
+def login_retention(spark: SparkSession, root: str | None) -> DataFrame:
+    """How many of each day's new users log in again on each later day (UTC days).
+
+    A user is new on the day of the first login in the table; day 0 is that day.
+    """
+    logins = table(spark, root, "user_logins").where(
+        F.col("enterprise_id").isNotNull() & F.col("user_id").isNotNull() & F.col("time").isNotNull())
+    # Each user's set holds one entry per active day, however many logins there are.
+    users = logins.groupBy("enterprise_id", "user_id").agg(F.collect_set(utc_day("time")).alias("days"))
+    active = users.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    since = F.date_diff(F.to_date("day", "yyyyMMdd"), F.to_date("cohort_day", "yyyyMMdd"))
+    counts = active.groupBy("cohort_day", since.alias("days_since")).agg(F.count(F.lit(1)).alias("users"))
+    whole = F.max("users").over(Window.partitionBy("cohort_day"))  # day 0 has every user of the cohort
+    return counts.withColumn("cohort_users", whole).withColumn("retention", F.col("users") / F.col("cohort_users"))
+
+
 def approx_distinct_devices(spark: SparkSession, root: str | None, lg_k: int = 14) -> DataFrame:
     """Logins and an HLL-sketch estimate (about 0.8% error) of distinct device
     texts per day and platform; sketches merge map-side."""

@@ -93,13 +93,12 @@ SOURCE_TABLES = {"create": "chat_sessions", "settings": "chat_sessions", "markre
                  "general": "chat_messages", "workitem": "workitem_messages"}
 
 
-def shape_messaging(rows: list[DataFrame], versions: DataFrame, run_date: str | None,
-                    days: list[str] | None = None) -> DataFrame:
+def shape_messaging(rows: list[DataFrame], versions: DataFrame, run_date: str | None) -> DataFrame:
     """Union feed rows (from :func:`feed_rows` / :func:`session_rows`), resolve the
     tenant once for all of them and shape the typed events (``feed``, ``dt`` kept)."""
     union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
     keyed = union.withColumn("_key", default_blank_key("enterprise_account"))
-    resolved = resolve_tenant(keyed, versions, run_date, "_key", UNRESOLVED_MESSAGING, days=days)
+    resolved = resolve_tenant(keyed, versions, run_date, "_key", UNRESOLVED_MESSAGING)
     session_feed = F.col("feed").isin(list(SESSION_FEEDS))
     event = F.when(F.lit(False), F.lit(None).cast("string"))
     for f, name in EVENT_NAMES.items():
@@ -129,8 +128,7 @@ def shape_messaging(rows: list[DataFrame], versions: DataFrame, run_date: str |
     )
 
 
-def messaging_events(spark: SparkSession, root: str | None, run_date: str | None, feeds=None,
-                     days: list[str] | None = None) -> DataFrame:
+def messaging_events(spark: SparkSession, root: str | None, run_date: str | None, feeds=None) -> DataFrame:
     """Typed events of the selected feeds for ``run_date`` (or, with ``run_date=None``,
     for every row resolved as of its own ``dt``; ``dt`` is then kept)."""
     chosen = check_feeds(feeds)
@@ -139,14 +137,7 @@ def messaging_events(spark: SparkSession, root: str | None, run_date: str | None
     if kinds:
         # The session feeds share one table: scan it once for all chosen kinds.
         rows.append(session_rows(table(spark, root, "chat_sessions"), kinds, run_date))
-    if run_date is None and days is None:
-        days = sorted({d for f in chosen for d in _days(spark, root, f)})
-    return shape_messaging(rows, table(spark, root, "tenant_versions"), run_date, days)
-
-
-def _days(spark, root, feed) -> list[str]:
-    src = {"general": "chat_messages", "workitem": "workitem_messages"}.get(feed, "chat_sessions")
-    return [r[0] for r in table(spark, root, src).select("dt").distinct().collect() if r[0] is not None]
+    return shape_messaging(rows, table(spark, root, "tenant_versions"), run_date)
 
 
 SESSION_OUT = COMMON_OUT + ("sessionType",)

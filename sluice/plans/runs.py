@@ -14,7 +14,6 @@ from sluice.functions.validation import MAX_TEXT_LENGTH
 from sluice.operators.delivery import dry_run
 from sluice.operators.health import alarm_findings, delivery_counts, run_health
 from sluice.operators.records import to_records
-from sluice.operators.resolve import partition_days
 from sluice.operators.transport import FileTransport
 from sluice.plans import actions, api, generic, logins, messaging
 from sluice.plans.common import day_or_latest, deliver_flat, table
@@ -61,12 +60,13 @@ def _feed_records(spark: SparkSession, root: str | None, feed: str, day: str | N
             src = src.where(F.col("dt") == day)
         return to_records(logins.shape_logins(src, keep=("dt",)), carry=("dt",))
     if feed == "sql_events":
+        if day is None:  # the stored query's rows of all days, in one scan
+            rows = generic.query_events(table(spark, root, "user_logins"), "b_login_sql", "enterprise_id")
+            return rows.withColumn("dt", F.col("properties.dt"))
         generic.register_tables(spark, root, ["user_logins"])
-        days = [day] if day else partition_days(table(spark, root, "user_logins"))
         query = load_query_text(spark, generic.stored_query_path())
-        parts = [generic.sql_text_records(spark, query, {"dt": d}, "b_login_sql", "enterprise_id")
-                 .withColumn("dt", F.lit(d)) for d in days]
-        return reduce(DataFrame.unionByName, parts)
+        return generic.sql_text_records(spark, query, {"dt": day}, "b_login_sql", "enterprise_id").withColumn(
+            "dt", F.lit(day))
     raise ValueError(f"unknown feed {feed!r}")
 
 

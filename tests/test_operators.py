@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sluice.functions.cleaning import default_blank_key
-from sluice.operators.dimension import tenant_pairs_by_day
+from sluice.operators.dimension import tenant_ranges
 from sluice.operators.resolve import RESOLVED, resolve_tenant
 from sluice.plans.audits import version_findings
 from sluice.sources.cells import latest_cells
@@ -32,16 +32,18 @@ def test_salting_keeps_every_match(spark):
     blank_ids = {r[RESOLVED] for r in salted.where(F.col("_key") == "_default_").collect()}
     assert blank_ids == {7, 8}
     assert salted.count() == 350 + 100  # blank rows match two tenants each
-    by_day = resolve_tenant(facts, dim, None, "_key", -1000, days=["20260305"], buckets=16)
+    by_day = resolve_tenant(facts, dim, None, "_key", -1000, buckets=16)
     assert spark_rows(by_day) == spark_rows(plain)
 
 
-def test_pairs_by_day_compare_text(spark):
-    dim = spark.createDataFrame([(1, "a", "20260301", "20260302", 2), (1, "a", "20260302", "20260310", 2),
-                                 (2, "b", None, "29990101", 2), (3, "c", "junk", "zzz", 2)], DIM_SCHEMA)
-    got = sorted(tuple(r) for r in tenant_pairs_by_day(dim, ["20260301", "20260302", "20260311"]).collect())
-    # "junk" <= "20260301" is false as text, so the junk row matches no day.
-    assert got == [("20260301", 1, "a"), ("20260302", 1, "a")]
+def test_overlapping_versions_merge_into_ranges(spark):
+    dim = spark.createDataFrame([
+        (1, "a", "20260301", "20260309", 2), (1, "a", "20260302", "20260304", 2), (1, "a", "20260309", "20260310", 2),
+        (1, "a", "20260312", "29990101", 2), (1, "a", "20260311", "20260311", 1), (1, "b", "20260305", "20260306", 2),
+        (1, "a", "20260301", "20260309", 2), (2, "b", None, "29990101", 2), (3, "c", "20260302", "20260301", 2),
+    ], DIM_SCHEMA)
+    assert sorted(tuple(r) for r in tenant_ranges(dim).collect()) == [
+        (1, "a", "20260301", "20260310"), (1, "a", "20260312", "29990101"), (1, "b", "20260305", "20260306")]
 
 
 def test_latest_cells(spark):
