@@ -1,7 +1,10 @@
 """Command line: run one delivery job over a folder of tables.
 
     python -m sluice JOB --tables DIR --out DIR [--date yyyyMMdd] [--hour HH]
-                         [--project NAME] [--collector URL | --sent-dir DIR]
+                         [--project NAME] [--collector URL | --sent-dir DIR | --dry-run]
+
+    python -m sluice sql_events --query FILE --event NAME --id-column COLUMN
+                         [--param NAME=VALUE ...] [--views TABLE,...] ...
 
 The session comes from the environment (``spark-submit`` or a local default);
 ``--out`` should be on storage every executor sees.
@@ -13,11 +16,11 @@ import argparse
 import json
 import sys
 
-from sluice.operators.transport import FileTransport, HttpTransport
+from sluice.operators.transport import DryRunTransport, FileTransport, HttpTransport
 from sluice.session import build_session
 
 JOBS = ("action_events", "api_events", "messaging", "logins", "collaboration", "tenant_profiles",
-        "delete_profiles", "backfill_api_events")
+        "delete_profiles", "backfill_api_events", "action_path_events", "assembled_profiles", "sql_events", "jdbc_events")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -34,13 +37,32 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--project", default="default")
     p.add_argument("--collector", help="collector URL (HTTP transport)")
     p.add_argument("--sent-dir", help="folder for a file transport (default: OUT/sent)")
+    p.add_argument("--dry-run", action="store_true", help="check the records and send nothing")
+    p.add_argument("--query", help="sql_events, jdbc_events: file with the query")
+    p.add_argument("--event", help="sql_events, jdbc_events: name of the events")
+    p.add_argument("--id-column", help="sql_events, jdbc_events: result column with the id")
+    p.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="value of a marker of the query")
+    p.add_argument("--views", default="", help="sql_events: tables below --tables that the query names")
+    p.add_argument("--jdbc-url", help="jdbc_events: the database")
     p.add_argument("--writers", type=int, default=None)
     p.add_argument("--master", default=None)
     args = p.parse_args(argv)
+    if args.job in ("sql_events", "jdbc_events") and not (args.query and args.event and args.id_column):
+        p.error(f"{args.job} needs --query, --event and --id-column")
+    if args.job == "jdbc_events" and not args.jdbc_url:
+        p.error("jdbc_events needs --jdbc-url")
+    if not all("=" in x for x in args.param):
+        p.error("--param takes NAME=VALUE")
 
     spark = build_session(args.master)
-    transport = HttpTransport(args.collector) if args.collector else FileTransport(args.sent_dir or f"{args.out}/sent")
-    from sluice.plans import actions, api, collaboration, logins, messaging, profiles, runs
+    if args.dry_run:
+        transport = DryRunTransport()
+    elif args.collector:
+        transport = HttpTransport(args.collector)
+    else:
+        transport = FileTransport(args.sent_dir or f"{args.out}/sent")
+    from sluice.plans import actions, api, collaboration, generic, logins, messaging, profiles, runs
+    from sluice.sources.sql import load_query_text
 
     common = dict(spark=spark, root=args.tables, transport=transport, project=args.project, out_dir=args.out)
     if args.job == "action_events":
@@ -58,6 +80,18 @@ def main(argv: list[str] | None = None) -> int:
         result = profiles.deliver_tenant_profiles(**common, run_date=args.date)
     elif args.job == "delete_profiles":
         result = profiles.deliver_profile_deletes(**common, run_date=args.date)
+    elif args.job == "action_path_events":
+        result = actions.deliver_action_path_events(**common, run_date=args.date, writers=args.writers)
+    elif args.job == "assembled_profiles":
+        result = profiles.deliver_assembled_profiles(**common, run_date=args.date)
+    elif args.job in ("sql_events", "jdbc_events"):
+        query = dict(params=dict(x.split("=", 1) for x in args.param), event=args.event, id_col=args.id_column,
+                     transport=transport, project=args.project, out_dir=args.out, run_date=args.date, writers=args.writers)
+        if args.job == "sql_events":
+            generic.register_tables(spark, args.tables, [v for v in args.views.split(",") if v])
+            result = generic.deliver_sql_events(spark, args.query, **query)
+        else:
+            result = generic.deliver_jdbc_events(spark, args.jdbc_url, load_query_text(spark, args.query), **query)
     else:
         out = runs.backfill_api_events(spark, args.tables, args.date, args.last_date or args.date, args.out,
                                        transport, args.project)

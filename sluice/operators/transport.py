@@ -98,6 +98,19 @@ class HttpTransport:
         return HttpConnection(self.url, project, self.timeout, self.headers)
 
 
+class DryRunTransport:
+    """Accepts every batch and sends nothing: a run with it only checks its records."""
+
+    def open(self, project: str, partition: int, attempt: int) -> DryRunTransport:
+        return self
+
+    def send(self, batch: list[dict]) -> None:
+        return None
+
+    def close(self) -> None:
+        return None
+
+
 class RefuseIdsEndingWith:
     """Failure injection for delivery drills: refuse any batch holding a record
     whose ``distinct_id`` ends with ``suffix`` (use as ``FileTransport(refuse=...)``)."""

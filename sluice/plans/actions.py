@@ -124,6 +124,14 @@ def action_path_events(spark: SparkSession, root: str | None, run_date: str | No
     return path_events(action_events_daily(spark, root, run_date))
 
 
+def deliver_action_path_events(spark: SparkSession, root: str | None, transport, project: str, out_dir: str,
+                               run_date: str | None = None, writers: int | None = None):
+    """Deliver both events of each request of a day."""
+    day = day_or_latest(table(spark, root, "server_actions"), run_date)
+    records = action_records(action_path_events(spark, root, day))
+    return deliver_records(records, transport, project, out_dir, "action_path_events", day, writers=writers)
+
+
 # ---------------------------------------------------------------- catalog reports
 
 

@@ -11,7 +11,7 @@ from sluice.functions.dates import parse_plain_timestamp, parse_text_date, utc_f
 from sluice.operators.dimension import ACTIVE_STATUS, OPEN_END, dimension_current
 from sluice.operators.enrich import flag_membership, join_attributes
 from sluice.operators.records import to_records
-from sluice.plans.common import deliver_records, table
+from sluice.plans.common import day_or_latest, deliver_records, table
 
 PROFILE_SET = "profile_set"
 PROFILE_DELETE = "profile_delete"
@@ -77,6 +77,19 @@ def assemble_profiles(dim: DataFrame, partners: DataFrame, rollout: DataFrame, a
     return flagged.select(*[(exprs[c] if c in exprs else F.col(c)).alias(c) for c in SHARED_OUT])
 
 
+def deliver_assembled_profiles(spark: SparkSession, root: str | None, transport, project: str, out_dir: str,
+                               run_date: str | None = None, writers: int | None = 20):
+    """Assemble profiles from the dimension and a day's partner and account tables, and deliver them."""
+    partners, accounts = table(spark, root, "partners"), table(spark, root, "account_counts")
+    day = day_or_latest(partners, run_date)
+    dept = partners.where(F.col("dt") == day).select("enterprise_id", F.col("seller_account_dept_name").alias("dept_name"))
+    counts = accounts.where(F.col("dt") == day).select("enterprise_id", "enable_account_num")
+    rollout = table(spark, root, "rollout_members").select("enterprise_id")
+    flat = assemble_profiles(table(spark, root, "tenant_versions"), dept.distinct(), rollout.distinct(), counts.distinct())
+    records = to_records(flat, record_type=PROFILE_SET, event_col=None)
+    return deliver_records(records, transport, project, out_dir, "assembled_profiles", day, writers=writers)
+
+
 def profile_deletes(dim: DataFrame) -> DataFrame:
     """One ``profile_delete`` per tenant id without an active open-ended version."""
     active_current = (F.col("sk_end_date") == OPEN_END) & (F.col("run_status") == ACTIVE_STATUS)

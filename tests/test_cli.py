@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 
+import pytest
+
 from sluice.__main__ import main
 from tests.conftest import data_dir
 
@@ -25,3 +28,22 @@ def test_cli_flags_a_failing_feed(spark, capsys):
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert report["sent"] + report["failed"] == spark.read.parquet(f"{data_dir('sf0.01')}/login_stats.parquet").count()
     assert code == (2 if report["failed"] else 0)
+
+
+@pytest.mark.parametrize("job", ["action_path_events", "assembled_profiles", "sql_events"])
+def test_cli_dry_run_checks_every_record(spark, capsys, job):
+    out = tempfile.mkdtemp(prefix="cli-")
+    query = f"{out}/query.sql"
+    with open(query, "w") as f:
+        f.write("SELECT user_id AS member, platform FROM user_logins WHERE dt = :day")
+    more = ["--query", query, "--event", "login", "--id-column", "member", "--param", "day=20260305", "--views", "user_logins"]
+    code = main([job, "--tables", data_dir("sf0.01"), "--out", f"{out}/run", "--date", "20260305", "--dry-run",
+                 *(more if job == "sql_events" else [])])
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    outcomes = spark.read.parquet(f"{out}/run/outcomes")
+    assert report["job"] == job and report["sent"] > 0 and code == (2 if report["flags"] else 0)
+    assert (report["sent"], report["failed"]) == (outcomes.where("ok").count(), outcomes.where("not ok").count())
+    assert not os.path.exists(f"{out}/run/sent")
+    if job == "sql_events":
+        logins = spark.read.parquet(f"{data_dir('sf0.01')}/user_logins.parquet")
+        assert outcomes.count() == logins.where("dt = '20260305'").count()
