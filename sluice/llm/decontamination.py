@@ -1,9 +1,9 @@
 """Find copies of benchmark items in training documents, edited ones included.
 
 Short word n-grams of the items are looked up in every document. Where a stretch
-of a document holds several of an item's, one of them rare, a Smith-Waterman
-alignment of words scores how much of the item is there, whatever was replaced,
-added or left out in between.
+of a document holds several of an item's, a Smith-Waterman alignment of words
+scores how much of the item is there, whatever was replaced, added or left out in
+between. Pairs whose words alone rule out the least score are not aligned.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.words import batches, gram_hashes, split_words
@@ -41,6 +41,15 @@ def align(passage: np.ndarray, item: np.ndarray) -> float:
     return best / (_MATCH * len(item))
 
 
+def most(passage: np.ndarray, item: np.ndarray) -> float:
+    """The score that align can't exceed: each of the item's words that the passage has is taken to match."""
+    if not len(passage) or not len(item):
+        return 0.0
+    total = np.cumsum(np.where(np.isin(item, passage), _MATCH, -min(_GAP, -_MISMATCH)))
+    before = np.minimum.accumulate(np.concatenate([[0.0], total[:-1]]))
+    return max(0.0, float((total - before).max())) / (_MATCH * len(item))
+
+
 def _seeds(frame: pd.DataFrame) -> tuple:
     """Words of a batch, its n-grams within a text, and the place of each n-gram's first word."""
     words = split_words(frame["text"], lower=True)
@@ -117,18 +126,14 @@ def find_contamination(
     passages = passages.withColumn("key", F.xxhash64("id", "place", "passage")).checkpoint()
 
     hits = passages.select("id", "key", F.explode("seeds").alias("seed"))
-    # An item's rarer seeds are those in the first half when ordered by how many passages hold them.
-    often = seeds.join(hits.groupBy("seed").count(), "seed")
-    by_item = Window.partitionBy("item", "copy")
-    ranked = often.withColumn("rare", F.percent_rank().over(by_item.orderBy("count", "seed")) <= 0.5)
-    pairs = hits.join(ranked, "seed").groupBy("id", "key", "item", "copy").agg(F.count("*").alias("n"), F.max("rare").alias("rare"))
-    pairs = pairs.where((F.col("n") >= MIN_SEEDS) & F.col("rare")).select("id", "key", "item", "copy")
+    pairs = hits.join(seeds, "seed").groupBy("id", "key", "item", "copy").agg(F.count("*").alias("n"))
+    pairs = pairs.where(F.col("n") >= MIN_SEEDS).select("id", "key", "item", "copy")
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             both = zip(frame["passage"], frame["item_words"], strict=True)
-            scores = [align(np.frombuffer(p, dtype=np.uint64), np.frombuffer(i, dtype=np.uint64)) for p, i in both]
-            yield frame[["id", "item"]].assign(score=scores)
+            both = ((np.frombuffer(p, dtype=np.uint64), np.frombuffer(i, dtype=np.uint64)) for p, i in both)
+            yield frame[["id", "item"]].assign(score=[align(p, i) if most(p, i) >= min_score else 0.0 for p, i in both])
 
     scored = (
         pairs.join(passages.select("id", "key", "passage"), ["id", "key"])

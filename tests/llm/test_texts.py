@@ -145,3 +145,21 @@ def test_edited_copies_of_benchmark_items_are_found(spark, texts):
     got = decontamination.find_contamination(docs, benchmark)
     assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(k, k) for k in items]
     assert decontamination.find_contamination(docs, benchmark.limit(0)).isEmpty()
+
+
+def test_edited_copies_are_found_beside_verbatim_ones(spark):
+    rng = random.Random(2)
+    item = [f"w{rng.randrange(10**6)}" for _ in range(40)]
+    edited = [f"new{k}" if k % 5 == 2 else w for k, w in enumerate(item)]
+    rows = [(i, " ".join(words)) for i, words in enumerate([item, item, item, edited])]
+    got = decontamination.find_contamination(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, rows[0][1])], "item_id long, text string")
+    )
+    assert {r["doc_id"]: round(r["score"], 2) for r in got.collect()} == {0: 1.0, 1: 1.0, 2: 1.0, 3: 0.7}
+
+
+def test_no_alignment_scores_above_its_bound():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        passage, item = (rng.integers(0, 9, rng.integers(1, 30)).astype(np.uint64) for _ in range(2))
+        assert decontamination.align(passage, item) <= decontamination.most(passage, item) + 1e-9
