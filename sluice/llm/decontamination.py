@@ -19,6 +19,7 @@ from sluice.llm.words import batches, gram_hashes, split_words
 from sluice.session import shared_dir
 
 SEED_WORDS = 3
+#: Different n-grams of an item that a stretch has to hold, or all if the item has fewer.
 MIN_SEEDS = 2
 #: Share of an item's best possible alignment score from which a document counts as a copy.
 MIN_SCORE = 0.5
@@ -92,10 +93,12 @@ def find_contamination(
 
     schema = f"item {item_type}, item_words binary, seeds array<long>"
     items = items.mapInPandas(read_items, schema).withColumn("copy", F.xxhash64("item_words")).checkpoint()
-    seeds = items.select("item", "copy", F.explode("seeds").alias("seed")).distinct()
+    least = F.least(F.size("seeds"), F.lit(MIN_SEEDS))
+    seeds = items.select("item", "copy", least.alias("least"), F.explode("seeds").alias("seed")).distinct()
     low = F.col("seed").bitwiseAND((1 << _FILTER_BITS) - 1)
     used = seeds.select(low.cast("int").alias("bit")).distinct().toPandas()["bit"]  # at most 2 ** _FILTER_BITS
     longest = (items.agg(F.max(F.octet_length("item_words"))).first()[0] or 0) // 8
+    fewest = seeds.agg(F.min("least")).first()[0] or MIN_SEEDS
     seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
     seen[used.to_numpy(dtype=np.int64)] = True
     shared = spark.sparkContext.broadcast(np.packbits(seen))
@@ -112,7 +115,7 @@ def find_contamination(
             cuts = np.flatnonzero((np.diff(at) > longest) | (np.diff(owner) > 0)) + 1
             rows = []
             for lo, hi in zip([0, *cuts], [*cuts, len(at)], strict=True):
-                if hi - lo < MIN_SEEDS:
+                if hi - lo < fewest:
                     continue
                 start = max(words.first[owner[lo]], at[lo] - longest)
                 end = min(words.first[owner[lo] + 1], at[hi - 1] + SEED_WORDS + longest)
@@ -126,8 +129,8 @@ def find_contamination(
     passages = passages.withColumn("key", F.xxhash64("id", "place", "passage")).checkpoint()
 
     hits = passages.select("id", "key", F.explode("seeds").alias("seed"))
-    pairs = hits.join(seeds, "seed").groupBy("id", "key", "item", "copy").agg(F.count("*").alias("n"))
-    pairs = pairs.where(F.col("n") >= MIN_SEEDS).select("id", "key", "item", "copy")
+    pairs = hits.join(seeds, "seed").groupBy("id", "key", "item", "copy", "least").agg(F.count("*").alias("n"))
+    pairs = pairs.where(F.col("n") >= F.col("least")).select("id", "key", "item", "copy")
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -163,3 +163,9 @@ def test_no_alignment_scores_above_its_bound():
     for _ in range(300):
         passage, item = (rng.integers(0, 9, rng.integers(1, 30)).astype(np.uint64) for _ in range(2))
         assert decontamination.align(passage, item) <= decontamination.most(passage, item) + 1e-9
+
+
+def test_items_of_three_words_are_found(spark):
+    docs = spark.createDataFrame([(0, "so one two three four"), (1, "one two four")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "One two three"), (8, "five six seven eight nine")], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.find_contamination(docs, items).collect()] == [(0, 7, 1.0)]
