@@ -1,7 +1,8 @@
 """Find credentials in texts and cut them out.
 
 One automaton compiled from all rules passes once over the bytes and names the
-lines that hold a match of any rule; exact spans are then read off these lines.
+lines that hold a match of any rule; exact spans are then read off these lines,
+and those of private keys off the lines that follow, too.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ MARKED_RULES = {
     "jwt": (r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 0, 40),
     "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0, 0),
 }
+#: The line that starts or ends a private key.
+_KEY_MARK = re.compile(r"-----(BEGIN|END) [A-Z ]*PRIVATE KEY-----")
+#: A line break, written out or escaped as in JSON, and a line after it: base64, a header of the key, or nothing.
+_KEY_LINE = re.compile(r"""[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*(?:([A-Za-z0-9+/=]+)(?=[ \t]*(?:[\r\n\\"']|\Z))|[A-Za-z-]+:[^\r\n\\]*)?""")
 RULES = BASE_RULES | MARKED_RULES
 KINDS = list(RULES)
 REDACTED = "[REDACTED]"
@@ -48,11 +53,27 @@ def _compiled() -> tuple[LineScanner, dict[str, re.Pattern]]:
     return LineScanner(scanned), {k: re.compile(p, f | re.ASCII) for k, (p, f, _, _) in RULES.items()}
 
 
+def _key_end(text: str, at: int) -> int:
+    """Where a private key ends whose first line ends at the given place.
+
+    That is behind its last line or, if that is missing, behind the last line of base64.
+    """
+    mark = _KEY_MARK.search(text, at)
+    if mark and mark[1] == "END":
+        return mark.end()
+    end = at
+    while line := _KEY_LINE.match(text, at):
+        at = line.end()
+        end = at if line[1] else end
+    return end
+
+
 def secret_spans(texts: list[str | None]) -> list[list[tuple[int, int, str]]]:
     """For each text, its (start, end, kind) in code points, by start and then by order of KINDS.
 
     Matches of one kind are the leftmost that don't overlap; those that are too
-    short are dropped. Spans of different kinds may overlap. NULL has no spans.
+    short are dropped. A private key reaches from its first to its last line. Spans of
+    different kinds may overlap. NULL has no spans.
     """
     scanner, patterns = _compiled()
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
@@ -70,7 +91,8 @@ def secret_spans(texts: list[str | None]) -> list[list[tuple[int, int, str]]]:
         for kind, (_, _, group, least) in RULES.items():
             for m in patterns[kind].finditer(line):
                 if m.end(group) - m.start(group) >= least:
-                    found[i].append((before + m.start(), before + m.end(), kind))
+                    end = before + m.end()
+                    found[i].append((before + m.start(), _key_end(texts[i], end) if kind == "private_key" else end, kind))
     return [sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]))) for spans in found]
 
 

@@ -99,6 +99,23 @@ def test_secrets_match_plain_expressions(spark):
     assert [r["text"] for r in clean] == ["a [REDACTED] b", None]
 
 
+def test_private_keys_are_cut_out_to_their_last_line():
+    # Invented keys.
+    body = "\n".join(["MIIE" + "aB3/" * 15] * 3 + ["xy=="])
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    whole = f"{first}\n{body}\n{last}"
+    texts = [
+        f"é\n{whole}\nthen {whole} end",
+        f"a {first}\r\nProc-Type: 4,ENCRYPTED\r\n\r\n" + body.replace("\n", "\r\n") + "\r\nplain words",
+        '{"key": "' + whole.replace("\n", "\\n") + '"}',
+        f"{first} starts a key\nplain words",
+        f"{first}\n{body}",
+    ]
+    clean = [secrets.redact(t, s) for t, s in zip(texts, secrets.secret_spans(texts), strict=True)]
+    mark = secrets.REDACTED
+    assert clean == [f"é\n{mark}\nthen {mark} end", f"a {mark}\r\nplain words", f'{{"key": "{mark}"}}', f"{mark} starts a key\nplain words", mark]
+
+
 def test_toxicity_is_learnt_and_held_out_texts_are_told_apart(spark):
     rng, rows = random.Random(3), []
     for i in range(1200):
