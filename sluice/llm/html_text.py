@@ -25,6 +25,15 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements whose content is no text of the page, or text of a control.
 _SKIPPED = frozenset("script style head title template noscript textarea select button svg iframe object".split())
+#: Those of them that hold plain text up to their closing tag, or else to the end of the page.
+_RAW = ("script", "style", "title", "textarea")
+#: Those that can't hold one of their own kind: where another starts, the one before was left open.
+_FLAT = frozenset(["noscript", "select", "button", "iframe"])
+_SKIPPED_TAG = re.compile(
+    rf"""<!--.*?(?:-->|\Z)|<({"|".join(_RAW)})(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
+    rf"""|<(/?)({"|".join(sorted(_SKIPPED - {*_RAW, "head"}))})(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    re.S | re.I,
+)
 #: Elements within a line of text; all others end a block.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -71,12 +80,32 @@ def _bias_of(tag: str, attributes: str, inside_content: bool) -> float:
     return _MARKED_CONTENT if tag in _CONTENT_TAGS else 0.0
 
 
+def _closed(page: str) -> dict[int, int]:
+    """Where each skipped element ends that is closed, by the end of its opening tag; those of plain text are left out."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for m in _SKIPPED_TAG.finditer(page):
+        if m[3] is None:
+            continue
+        tag = m[3].lower()
+        starts = opened.setdefault(tag, [])
+        if m[2]:
+            if starts:
+                ends[starts.pop()] = m.end()
+        elif tag != "svg" or not m[4].endswith("/"):
+            if tag in _FLAT:
+                starts.clear()
+            starts.append(m.end())
+    return ends
+
+
 def _blocks(page: str) -> list[_Block]:
     """The blocks with text, in page order; unclosed and stray tags are taken as browsers do, in the main."""
     blocks: list[_Block] = []
     stack: list[tuple[str, int, float]] = []  # tag, number, and the sum of what it and those around it say
     current: _Block | None = None
     count = at = links = 0
+    closed: dict[int, int] | None = None
 
     def add(text: str) -> None:
         nonlocal current
@@ -99,9 +128,12 @@ def _blocks(page: str) -> list[_Block]:
         if m[2] is None:
             continue
         tag, closing = m[2].lower(), bool(m[1])
-        if tag in _SKIPPED and not closing:
+        if not closing and (tag in _RAW or tag == "head"):
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else (at if tag == "head" else len(page))
+        elif not closing and tag in _SKIPPED:
+            closed = _closed(page) if closed is None else closed
+            at = closed.get(at, at)  # one that is empty or left open hides nothing
         if tag in _SPACED:
             add(" ")
         elif tag not in _INLINE and tag not in _SKIPPED:

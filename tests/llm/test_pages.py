@@ -18,6 +18,16 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "plain", "<", "<script>x")] == ["", "", "plain", "<", ""]
 
 
+def test_empty_and_unclosed_elements_hide_no_text():
+    pages = {
+        '<p>a <svg class="i"/> b</p><p>c</p><svg><path/></svg><p>d</p>': "a b\n\nc\n\nd",
+        "<p>a</p><button>x<p>b</p><button>y</button><p>c</p>": "a\n\nx\n\nb\n\nc",
+        "<p>a</p><object data=x><p>b</p><noscript><p>c</p><select>": "a\n\nb\n\nc",
+        "<p>a<svg><svg></svg>x</svg>b</p><script>'<svg>'</script><p>c</p><textarea>y<p>d": "ab\n\nc",
+    }
+    assert [html_text.main_text(page) for page in pages] == list(pages.values())
+
+
 def test_minimum_cut_matches_all_labellings():
     import itertools
     import random
