@@ -6,6 +6,11 @@ that only one of them holds. Cut into as many pieces as similar sets may have
 differences, the sketches of similar sets are bound to agree in some pieces:
 documents meet where a piece is equal, within bands of set size, and are then
 compared exactly.
+
+Where many documents share text, they all meet at the same values. There each is
+first compared with a few others only. Documents that are still in different groups
+then meet by their rarest shingles, of which similar sets must share one, so that
+what all of them have in common brings no pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +33,12 @@ LINK = (75, 100)
 PIECES = 48
 #: Smaller sets are compared by single shingles, of which similar ones must share one of the first few.
 SMALL = 64
+#: Documents at one value of which all pairs are compared; more meet by their rarest shingles.
+CROWD = 16
+#: Bits of a shingle that choose its place in the table of frequencies.
+_TABLE_BITS = 18
+#: In crowds, documents meet within pairs of size bands, each this much wider than the one before.
+_BAND = 1.05
 #: Parts that equal documents are spread over where they meet their first one.
 SALTS = 32
 
@@ -129,6 +140,85 @@ def _following(value: Column, i: Column) -> Column:
     return F.struct(value.alias("value"), tail.alias("tail"))
 
 
+def _frequencies(source: DataFrame) -> np.ndarray:
+    """How many of the documents' shingles fall on each place of the table."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << _TABLE_BITS, dtype=np.int64)
+        for frame in batches(frames):
+            grams, _ = shingle_sets(frame["text"])
+            total += np.bincount((grams >> np.uint64(64 - _TABLE_BITS)).astype(np.int64), minlength=len(total))
+        places = np.flatnonzero(total)
+        yield pd.DataFrame({"place": places, "n": total[places]})
+
+    counts = source.mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(1 << _TABLE_BITS, dtype=np.int64)
+    table[counts["place"].to_numpy(dtype=np.int64)] = counts["n"]
+    return table
+
+
+def rarest(frame: pd.DataFrame, table: np.ndarray) -> pd.DataFrame:
+    """The rarest n // 4 + 1 of each text's n shingles, with their rank p; similar sets have one of them in common."""
+    grams, first = shingle_sets(frame["text"])
+    sizes = np.diff(first)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((grams, table[(grams >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)], owner))
+    rank = np.arange(len(grams)) - first[:-1][owner]
+    used = rank <= (sizes // 4)[owner]
+    owner = owner[used]
+    ids = frame["id"].to_numpy()[owner]
+    return pd.DataFrame({"value": grams[order][used].view(np.int64), "id": ids, "n": sizes[owner], "p": rank[used]})
+
+
+def _several_groups(met: DataFrame) -> DataFrame:
+    """Rows at values where documents of different groups meet, with the number there and the most frequent group."""
+    counts = met.groupBy("value", "component").agg(F.count("*").alias("k")).groupBy("value")
+    counts = counts.agg(F.sum("k").alias("there"), F.count("*").alias("groups"), F.max_by("component", "k").alias("major"))
+    return met.join(counts.where("groups > 1").drop("groups"), "value")
+
+
+def _across_groups(met: DataFrame) -> DataFrame:
+    """All pairs of documents from different groups that meet and may be similar by size and rank."""
+    a = met.where("component <> major").alias("a")
+    same = "a.value = b.value and a.band = b.other and a.other = b.band and a.component <> b.component"
+    # What the sets share starts at the first shingle they share, by rank.
+    enough = f"{LINK[0] + LINK[1]} * least(a.n - a.p, b.n - b.p) >= {LINK[0]} * (a.n + b.n)"
+    pairs = a.join(met.alias("b"), F.expr(f"{same} and {enough}"))
+    return pairs.select(F.expr("least(a.id, b.id)").alias("a"), F.expr("greatest(a.id, b.id)").alias("b")).distinct()
+
+
+def remaining_pairs(known: DataFrame, source: DataFrame) -> DataFrame:
+    """Pairs of documents in different groups that may still link, a < b.
+
+    known: id, n_shingles, meets and component of each document to compare; source: id and text.
+    """
+    pieces = known.select("id", F.col("n_shingles").alias("n"), "component", F.explode("meets").alias("value"))
+    pieces = _several_groups(pieces.where("value & 1 = 0")).checkpoint()
+    few = pieces.where(F.col("there") <= CROWD).withColumns({"p": F.lit(0), "band": F.lit(-1), "other": F.lit(-1)})
+    small = known.where(3 * F.col("n_shingles") < 4 * SMALL).select("id")
+    wanted = small.union(pieces.where(F.col("there") > CROWD).select("id")).distinct()
+    shared = source.sparkSession.sparkContext.broadcast(_frequencies(source))
+
+    def rare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches(frames):
+            yield rarest(frame, shared.value)
+
+    rows = source.join(wanted, "id").select("id", "text").mapInPandas(rare, "value long, id long, n long, p long")
+    rows = _several_groups(rows.join(known.select("id", "component"), "id")).checkpoint()
+    pairs = _across_groups(rows.where(F.col("there") <= CROWD).withColumns({"band": F.lit(-1), "other": F.lit(-1)}))
+
+    def band(n: Column) -> Column:
+        return F.floor(F.log(n) / F.log(F.lit(_BAND))).cast("int")
+
+    n = F.col("n")
+    crowd = rows.where(F.col("there") > CROWD).withColumn("band", band(n))
+    others = F.sequence(band(n * LINK[0] / LINK[1]) - 1, band(n * LINK[1] / LINK[0]) + 1)
+    crowd = crowd.withColumn("other", F.explode(others))
+    least = F.floor(F.pow(F.lit(_BAND), "other"))  # the smallest size in the other band
+    crowd = crowd.where((LINK[0] + LINK[1]) * (n - F.col("p")) >= LINK[0] * (n + least))
+    return pairs.union(_across_groups(crowd)).union(_across_groups(few)).distinct()
+
+
 def candidate_pairs(meeting: DataFrame) -> DataFrame:
     """Pairs of documents to compare, a < b, from each id and the values at which it meets others.
 
@@ -192,11 +282,17 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     salted = filled.select("id", *digest, F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int").alias("salt"))
     copies = salted.join(first, [*digest, "salt"]).where("id <> first").select("id", "first").checkpoint()
 
-    pairs = candidate_pairs(filled.join(copies, "id", "left_anti").select("id", "meets")).checkpoint()
-    with_a = pairs.join(source.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_a.join(source.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    links = with_both.select("a", "b", "text_a", "text_b").mapInPandas(_linked, "a long, b long")
-    groups = connected_components(links).withColumnRenamed("node", "first")
+    def linked(pairs: DataFrame) -> DataFrame:
+        with_a = pairs.join(source.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        with_both = with_a.join(source.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        return with_both.select("a", "b", "text_a", "text_b").mapInPandas(_linked, "a long, b long")
+
+    distinct = filled.join(copies, "id", "left_anti").select("id", "n_shingles", "meets")
+    links = linked(candidate_pairs(distinct.select("id", "meets")).checkpoint()).checkpoint()
+    groups = connected_components(links).withColumnRenamed("node", "id")
+    grouped = distinct.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+    more = linked(remaining_pairs(grouped, source).checkpoint())
+    groups = connected_components(links.union(more)).withColumnRenamed("node", "first")
     placed = known.select("id", "n_shingles").join(copies, "id", "left")
     placed = placed.withColumn("first", F.coalesce("first", "id")).join(groups, "first", "left")
     return placed.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first").alias("component_id"))

@@ -53,6 +53,19 @@ def test_near_duplicates_are_linked_through_the_text_they_were_copied_from(spark
     assert {r["component_id"] for r in got.collect()} == {0}
 
 
+def test_near_duplicates_are_found_among_many_texts_of_one_template(spark):
+    rng, rows = random.Random(12), []
+    for n_common, n_own, n_shared in ((27, 5, 1), (250, 50, 8)):  # similar only if they also share the first own words
+        common = [f"w{rng.randrange(10**9)}" for _ in range(n_common)]
+        for _ in range(300):
+            shared = [f"w{rng.randrange(10**9)}" for _ in range(n_shared)]
+            rows += [" ".join([*common, *shared, *(f"w{rng.randrange(10**9)}" for _ in range(n_own - n_shared))]) for _ in range(2)]
+    order = rng.sample(range(len(rows)), len(rows))
+    docs = spark.createDataFrame([(order[i], text) for i, text in enumerate(rows)], "doc_id long, text string")
+    got = by_id(near_duplicates.group_near_duplicates(docs))
+    assert [got[order[i]]["component_id"] for i in range(len(rows))] == [min(order[i], order[i ^ 1]) for i in range(len(rows))]
+
+
 def test_repeated_passages_match_all_windows(docs, texts):
     first, want = {}, {}
     for i in sorted(texts):
