@@ -2,6 +2,7 @@
 
     python -m sluice JOB --tables DIR --out DIR [--date yyyyMMdd] [--hour HH]
                          [--project NAME] [--collector URL | --sent-dir DIR | --dry-run]
+                         [--writers N [--merge]]
 
     python -m sluice sql_events --query FILE --event NAME --id-column COLUMN
                          [--param NAME=VALUE ...] [--views TABLE,...] ...
@@ -20,7 +21,8 @@ from sluice.operators.transport import DryRunTransport, FileTransport, HttpTrans
 from sluice.session import build_session
 
 JOBS = ("action_events", "api_events", "messaging", "logins", "collaboration", "tenant_profiles",
-        "delete_profiles", "backfill_api_events", "action_path_events", "assembled_profiles", "sql_events", "jdbc_events")
+        "delete_profiles", "backfill_api_events", "action_path_events", "assembled_profiles", "activity_flags",
+        "changed_profiles", "dead_letters", "daily_export", "sql_events", "jdbc_events")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -32,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--date", help="run date (yyyyMMdd or yyyy-MM-dd)")
     p.add_argument("--last-date", help="last run date of a backfill")
     p.add_argument("--hour", help="run hour (HH) for hourly jobs")
-    p.add_argument("--feeds", default="all", help="messaging feeds, comma separated, or 'all'")
+    p.add_argument("--feeds", default="all", help="messaging, daily_export: feeds, comma separated, or 'all'")
     p.add_argument("--selector", type=int, default=0, help="logins: 0 both, 1 logins, 2 statistics")
     p.add_argument("--project", default="default")
     p.add_argument("--collector", help="collector URL (HTTP transport)")
@@ -44,7 +46,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="value of a marker of the query")
     p.add_argument("--views", default="", help="sql_events: tables below --tables that the query names")
     p.add_argument("--jdbc-url", help="jdbc_events: the database")
-    p.add_argument("--writers", type=int, default=None)
+    p.add_argument("--jdbc-split", help="jdbc_events: numeric column whose ranges are read by a task each")
+    p.add_argument("--jdbc-tasks", type=int, default=8, help="jdbc_events: number of these ranges")
+    p.add_argument("--letters-of", metavar="JOB", help="dead_letters: only this job's letters")
+    p.add_argument("--writers", type=int, default=None, help="most concurrent senders; negative: no limit")
+    p.add_argument("--merge", action="store_true", help="reach the number of writers by merging partitions, without a shuffle")
     p.add_argument("--master", default=None)
     args = p.parse_args(argv)
     if args.job in ("sql_events", "jdbc_events") and not (args.query and args.event and args.id_column):
@@ -61,37 +67,56 @@ def main(argv: list[str] | None = None) -> int:
         transport = HttpTransport(args.collector)
     else:
         transport = FileTransport(args.sent_dir or f"{args.out}/sent")
-    from sluice.plans import actions, api, collaboration, generic, logins, messaging, profiles, runs
+    from sluice.plans import (
+        actions, activity, api, changes, collaboration, dead_letters, export, generic, logins, messaging, profiles, runs,
+    )
+    from sluice.plans.common import summary, table
     from sluice.sources.sql import load_query_text
 
-    common = dict(spark=spark, root=args.tables, transport=transport, project=args.project, out_dir=args.out)
+    senders = ({} if args.writers is None else {"writers": args.writers}) | ({"shuffle": False} if args.merge else {})
+    common = dict(spark=spark, root=args.tables, transport=transport, project=args.project, out_dir=args.out,
+                  run_date=args.date, **senders)
+    feeds = None if args.feeds == "all" else args.feeds.split(",")
     if args.job == "action_events":
-        result = actions.deliver_action_events(**common, run_date=args.date, hour=args.hour, writers=args.writers)
+        result = actions.deliver_action_events(**common, hour=args.hour)
     elif args.job == "api_events":
-        result = api.deliver_api_events(**common, run_date=args.date, hour=args.hour, writers=args.writers)
+        result = api.deliver_api_events(**common, hour=args.hour)
     elif args.job == "messaging":
-        feeds = "all" if args.feeds == "all" else args.feeds.split(",")
-        result = messaging.deliver_messaging(**common, run_date=args.date, feeds=feeds)
+        result = messaging.deliver_messaging(**common, feeds=feeds)
     elif args.job == "logins":
-        result = logins.deliver_daily_logins(**common, run_date=args.date, selector=args.selector)
+        result = logins.deliver_daily_logins(**common, selector=args.selector)
     elif args.job == "collaboration":
-        result = collaboration.deliver_collaboration(**common, run_date=args.date)
+        result = collaboration.deliver_collaboration(**common)
     elif args.job == "tenant_profiles":
-        result = profiles.deliver_tenant_profiles(**common, run_date=args.date)
+        result = profiles.deliver_tenant_profiles(**common)
     elif args.job == "delete_profiles":
-        result = profiles.deliver_profile_deletes(**common, run_date=args.date)
+        result = profiles.deliver_profile_deletes(**common)
     elif args.job == "action_path_events":
-        result = actions.deliver_action_path_events(**common, run_date=args.date, writers=args.writers)
+        result = actions.deliver_action_path_events(**common)
     elif args.job == "assembled_profiles":
-        result = profiles.deliver_assembled_profiles(**common, run_date=args.date)
+        result = profiles.deliver_assembled_profiles(**common)
+    elif args.job == "activity_flags":
+        result = activity.deliver_activity_flags(**common)
+    elif args.job == "daily_export":
+        _, result = export.run_export(spark, args.tables, args.date, "debug" if args.dry_run else "batch", feeds, transport,
+                                      args.project, args.out, writers=args.writers)
+    elif args.job in ("changed_profiles", "dead_letters"):  # --out keeps what earlier runs delivered
+        if args.job == "changed_profiles":
+            outcomes = changes.deliver_changed_profiles(spark, args.tables, transport, args.project, args.out, args.date,
+                                                        **({} if args.writers is None else {"writers": args.writers}))
+        else:
+            outcomes = dead_letters.replay_dead_letters(table(spark, args.tables, "dead_letters"), transport, args.out,
+                                                        args.letters_of, args.date, args.writers)
+        result = summary(outcomes, args.job, args.date)
     elif args.job in ("sql_events", "jdbc_events"):
         query = dict(params=dict(x.split("=", 1) for x in args.param), event=args.event, id_col=args.id_column,
-                     transport=transport, project=args.project, out_dir=args.out, run_date=args.date, writers=args.writers)
+                     transport=transport, project=args.project, out_dir=args.out, run_date=args.date, **senders)
         if args.job == "sql_events":
             generic.register_tables(spark, args.tables, [v for v in args.views.split(",") if v])
             result = generic.deliver_sql_events(spark, args.query, **query)
         else:
-            result = generic.deliver_jdbc_events(spark, args.jdbc_url, load_query_text(spark, args.query), **query)
+            split = {"partition_column": args.jdbc_split, "num_partitions": args.jdbc_tasks} if args.jdbc_split else {}
+            result = generic.deliver_jdbc_events(spark, args.jdbc_url, load_query_text(spark, args.query), **query, **split)
     else:
         out = runs.backfill_api_events(spark, args.tables, args.date, args.last_date or args.date, args.out,
                                        transport, args.project)

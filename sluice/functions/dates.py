@@ -73,8 +73,14 @@ def utc_day(ts) -> Column:
     return utc_format(ts, "yyyyMMdd")
 
 
+def partition_day(day="dt") -> Column:
+    """The date that text ``yyyyMMdd`` names; NULL if it names none."""
+    d = day if isinstance(day, Column) else F.col(day)
+    return F.when(d.rlike(r"\A[0-9]{8}\z"), F.to_date(F.try_to_timestamp(d, F.lit("yyyyMMdd"))))
+
+
 def utc_hour_start(day, hour) -> Column:
-    """The instant starting hour ``hour`` (``HH``) of day ``day`` (``yyyyMMdd``), in UTC."""
+    """The instant starting hour ``hour`` (``HH``) of day ``day`` (``yyyyMMdd``), in UTC; NULL if there is none."""
     d = day if isinstance(day, Column) else F.col(day)
     h = hour if isinstance(hour, Column) else F.col(hour)
-    return F.to_timestamp(F.concat(d, h, F.lit(" +00:00")), "yyyyMMddHH XXX")
+    return F.try_to_timestamp(F.concat(d, h, F.lit(" +00:00")), F.lit("yyyyMMddHH XXX"))

@@ -10,6 +10,15 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 JSON_OPTIONS = {"timestampFormat": TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"}
 
 
+#: Follows a property's name in fields that hold its values of another type; at most one of them has a value in a row.
+ALTERNATIVE = "#"
+
+
+def wire_name(field: str) -> str:
+    """The property name that a field of the typed properties is sent under."""
+    return field.split(ALTERNATIVE)[0] if field.startswith("$") else field
+
+
 def _wire_value(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DateType):
         return F.concat(F.date_format(c, "yyyy-MM-dd"), F.lit(" 00:00:00.000"))
@@ -26,5 +35,5 @@ def encode_properties(props: Column, schema: T.StructType) -> Column:
     objects; NULL fields are dropped."""
     if not schema.fields:
         return F.lit("{}")
-    fields = [_wire_value(props.getField(f.name), f.dataType).alias(f.name) for f in schema.fields]
+    fields = [_wire_value(props.getField(f.name), f.dataType).alias(wire_name(f.name)) for f in schema.fields]
     return F.to_json(F.struct(*fields), JSON_OPTIONS)

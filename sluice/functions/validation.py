@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.encoding import wire_name
+
 NAME_PATTERN = r"[A-Za-z_$][A-Za-z0-9_$]{0,99}"
 _NAME_RE = re.compile(r"\A" + NAME_PATTERN + r"\Z")
 
@@ -69,18 +71,17 @@ def value_is_bad(c: Column, data_type: T.DataType) -> Column:
 
 
 def _bad_reason(props: Column, schema: T.StructType, reserved) -> tuple[Column, Column, Column]:
-    bad_names = [f.name for f in schema.fields if not name_is_valid(f.name, reserved)]
+    bad_names = [f.name for f in schema.fields if not name_is_valid(wire_name(f.name), reserved)]
     bad_name = F.lit(False)
     for name in bad_names:
         bad_name = bad_name | props.getField(name).isNotNull()
     bad_value = F.lit(False)
     for f in schema.fields:
         bad_value = bad_value | value_is_bad(props.getField(f.name), f.dataType)
-    time_field = next((f for f in schema.fields if f.name == "$time"), None)
-    if time_field is None or isinstance(time_field.dataType, _TIME_TYPES):
-        bad_time = F.lit(False)
-    else:
-        bad_time = props.getField("$time").isNotNull()
+    bad_time = F.lit(False)
+    for f in schema.fields:
+        if wire_name(f.name) == "$time" and not isinstance(f.dataType, _TIME_TYPES):
+            bad_time = bad_time | props.getField(f.name).isNotNull()
     return bad_name, bad_value, bad_time
 
 

@@ -61,14 +61,28 @@ def cap_writers(df: DataFrame, n: int | None, shuffle: bool = True) -> DataFrame
     return df.repartition(n) if shuffle else df.coalesce(n)
 
 
-def _arrow_schema() -> pa.Schema:
-    types = {"string": pa.string(), "boolean": pa.bool_()}
-    return pa.schema([(n, types[t]) for n, t in (f.split(" ") for f in OUTCOME_SCHEMA.split(", "))])
+def cap_feed_writers(df: DataFrame, limits: dict[str, int], feed: str = "feed") -> DataFrame:
+    """Give each feed its own senders, at most ``limits[feed]`` at a time, in one run.
+
+    One shuffle deals every feed's rows over partitions that no other feed uses, so
+    the work before it keeps its own parallelism. Rows are dealt by their content: a
+    retried task deals them alike.
+    """
+    if any(n <= 0 for n in limits.values()):
+        raise ValueError("every feed needs at least one writer")
+    share = F.xxhash64(*[F.col(c) for c in df.columns if c != feed])
+    slot, used = F.when(F.lit(False), F.lit(0)), 0
+    for name, n in limits.items():
+        slot = slot.when(F.col(feed) == name, F.pmod(share, F.lit(n)).cast("int") + used)
+        used += n
+    return df.repartitionById(used, slot)
+
+
+_ARROW_TYPES = {"string": pa.string(), "boolean": pa.bool_(), "long": pa.int64()}
 
 
-def _sender(transport, project: str, batch_size: int, job: str, run_date: str | None):
-    schema = _arrow_schema()
-    cols = schema.names
+def _sender(transport, batch_size: int, schema: str):
+    fields = pa.schema([(n, _ARROW_TYPES[t]) for n, t in (f.split(" ") for f in schema.split(", "))])
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -76,52 +90,66 @@ def _sender(transport, project: str, batch_size: int, job: str, run_date: str |
         ctx = TaskContext.get()
         partition = ctx.partitionId() if ctx else 0
         attempt = ctx.attemptNumber() if ctx else 0
-        conn = transport.open(project, partition, attempt)
-        pending: list[dict] = []
-
-        def outcome(rec: dict, ok: bool, reason) -> dict:
-            return {
-                "project": project, "type": rec["type"], "distinct_id": rec["distinct_id"],
-                "event": rec["event"], "properties": rec["properties"], "ok": ok, "reason": reason,
-                "job": job, "dt": run_date,
-            }
-
-        def flush() -> list[dict]:
-            if not pending:
-                return []
+        connections: dict = {}  # one for each project, as are the records that wait for their batch to fill
+        pending: dict[str, list[dict]] = {}
+
+        def flush(project: str) -> list[dict]:
+            records = pending.pop(project)
             try:
-                conn.send(pending)
-                done = [outcome(r, True, None) for r in pending]
+                connections[project].send(records)
+                return [{**r, "ok": True} for r in records]
             except Exception as exc:
-                msg = f"send_failed: {type(exc).__name__}: {exc}"
-                done = [outcome(r, False, msg) for r in pending]
-            pending.clear()
-            return done
+                return [{**r, "ok": False, "reason": f"send_failed: {type(exc).__name__}: {exc}"} for r in records]
 
         def to_batch(rows: list[dict]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({c: [r[c] for r in rows] for c in cols}, schema=schema)
+            return pa.RecordBatch.from_pydict({c: [r[c] for r in rows] for c in fields.names}, schema=fields)
 
         try:
             for batch in batches:
                 out: list[dict] = []
                 for rec in batch.to_pylist():
                     if rec["reason"] is not None:
-                        out.append(outcome(rec, False, rec["reason"]))
+                        out.append({**rec, "ok": False})
                         continue
-                    pending.append(rec)
-                    if len(pending) >= batch_size:
-                        out.extend(flush())
+                    project = rec["project"]
+                    if project not in connections:
+                        connections[project] = transport.open(project, partition, attempt)
+                    waiting = pending.setdefault(project, [])
+                    waiting.append(rec)
+                    if len(waiting) >= batch_size:
+                        out.extend(flush(project))
                 if out:
                     yield to_batch(out)
-            rest = flush()
+            rest = [r for project in list(pending) for r in flush(project)]
             if rest:
                 yield to_batch(rest)
         finally:
-            conn.close()
+            for connection in connections.values():
+                connection.close()
 
     return send_partition
 
 
+def send_checked(checked: DataFrame, transport, outcomes_path: str, batch_size: int = DEFAULT_BATCH_SIZE,
+                 keep: str = "") -> DataFrame:
+    """Send encoded records that were checked before, each to its own project, and return the stored outcomes.
+
+    ``checked`` has project, type, distinct_id, event, properties, reason, job and dt;
+    records with a reason fail with it. ``keep`` names further columns to carry into
+    the outcomes, as a schema (``"letter_id long"``). The outcome table is written
+    once to ``outcomes_path`` (a fresh folder) and read back, so nothing downstream
+    re-runs the sending plan.
+    """
+    if batch_size <= 0:
+        raise ValueError("batch size must be positive")
+    schema = f"{OUTCOME_SCHEMA}, {keep}" if keep else OUTCOME_SCHEMA
+    names = [f.split(" ")[0] for f in schema.split(", ")]
+    sent = [c for c in checked.columns if c in names or c == "record_id"]
+    outcomes = checked.select(*sent).mapInArrow(_sender(transport, batch_size, schema), schema)
+    outcomes.write.mode("errorifexists").parquet(outcomes_path)
+    return checked.sparkSession.read.schema(outcomes.schema).parquet(outcomes_path)
+
+
 def deliver(
     records: DataFrame,
     transport,
@@ -130,26 +158,25 @@ def deliver(
     job: str,
     run_date: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    writers: int | None = None,
+    writers: int | dict[str, int] | None = None,
     shuffle: bool = True,
     reserved=RESERVED_NAMES,
 ) -> DataFrame:
     """Send records to ``project`` in batches of ``batch_size`` per task and return
     the stored outcomes (one row per record, repeats kept).
 
-    Invalid records are not sent and fail with their validation reason. The
-    outcome table is written once to ``outcomes_path`` (a fresh folder) and read
-    back, so nothing downstream re-runs the sending plan.
+    Invalid records are not sent and fail with their validation reason. ``writers``
+    bounds the concurrent senders, for each ``feed`` of the records if it is a dict.
     """
-    if batch_size <= 0:
-        raise ValueError("batch size must be positive")
     cols = ["type", "distinct_id", "event", "properties", "reason"]
     if "record_id" in records.columns:
         cols.append("record_id")
-    checked = cap_writers(check_records(records, reserved).select(*cols), writers, shuffle)
-    outcomes = checked.mapInArrow(_sender(transport, project, batch_size, job, run_date), OUTCOME_SCHEMA)
-    outcomes.write.mode("errorifexists").parquet(outcomes_path)
-    return records.sparkSession.read.parquet(outcomes_path)
+    if isinstance(writers, dict):
+        checked = cap_feed_writers(check_records(records, reserved).select(*cols, "feed"), writers)
+    else:
+        checked = cap_writers(check_records(records, reserved).select(*cols), writers, shuffle)
+    named = checked.withColumns({"project": F.lit(project), "job": F.lit(job), "dt": F.lit(run_date).cast("string")})
+    return send_checked(named, transport, outcomes_path, batch_size)
 
 
 def delete_records(ids: DataFrame, id_col: str = "distinct_id") -> DataFrame:

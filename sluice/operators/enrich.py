@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluice.sources.cells import FEED_QUALIFIERS, latest_cells
 
 
-def join_attributes(base: DataFrame, sides: list[tuple[DataFrame, dict]], key: str) -> DataFrame:
+def join_attributes(base: DataFrame, sides: list[tuple[DataFrame, dict]], key: str | list[str]) -> DataFrame:
     """Chain left joins of attribute tables on ``key``.
 
     Each side is ``(frame, {column: default})``: its columns are added, a missing
@@ -17,9 +17,9 @@ def join_attributes(base: DataFrame, sides: list[tuple[DataFrame, dict]], key: s
     """
     out = base
     for i, (side, defaults) in enumerate(sides):
-        alias = f"_k{i}"
-        renamed = side.select(F.col(key).alias(alias), *[F.col(c) for c in defaults])
-        out = out.join(renamed, out[key] == renamed[alias], "left").drop(alias)
+        keys = {k: f"_k{i}_{k}" for k in ([key] if isinstance(key, str) else key)}
+        renamed = side.select(*[F.col(k).alias(alias) for k, alias in keys.items()], *[F.col(c) for c in defaults])
+        out = out.join(renamed, [out[k] == renamed[alias] for k, alias in keys.items()], "left").drop(*keys.values())
         fills = {c: F.coalesce(F.col(c), F.lit(d)) for c, d in defaults.items() if d is not None}
         if fills:
             out = out.withColumns(fills)

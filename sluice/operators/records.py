@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.cleaning import LOOPBACK_IP
+from sluice.functions.encoding import ALTERNATIVE
 from sluice.functions.validation import RESERVED_NAMES
 
 # Flat column names that stand for the collector's special properties.
@@ -21,11 +21,6 @@ RECORD_COLUMNS = ("type", "distinct_id", "event", "properties")
 MISSING_ID = "-1000"
 
 
-def map_properties(df: DataFrame, spec: list[tuple[str, Column]]) -> DataFrame:
-    """One ``select`` from a declarative property list of ``(output name, expression)``."""
-    return df.select(*[expr.alias(name) for name, expr in spec])
-
-
 def to_records(
     flat: DataFrame,
     record_type: str = "track",
@@ -103,44 +98,35 @@ def promote_time_and_ip(records: DataFrame) -> DataFrame:
     otherwise a non-NULL ``create_time`` moves; a non-NULL ``ip`` moves to ``$ip``.
     Where none moves, a ``$time`` or ``$ip`` that the row has already stays.
 
-    Names are case-sensitive and values are not converted: only columns of one type
-    can move, that of ``$time`` if it exists, or else the first that is a point in
-    time. Columns of other types keep their names.
+    Names are case-sensitive and values are not converted. Values of different types
+    have a field each, all sent under the same name (see ``encoding.wire_name``).
     """
     types = {f.name: f.dataType for f in _field_names(records)}
     p = F.col("properties")
     values = {name: p.getField(name) for name in types}
-    for target, sources in (("$time", ("time", "create_time")), ("$ip", ("ip",))):
+    for target, sources in (("$time", ("time", "create_time", "$time")), ("$ip", ("ip", "$ip"))):
         found = [n for n in sources if n in types]
-        if not found:
+        if found in ([], [target]):
             continue
-        instants = [types[n] for n in found if isinstance(types[n], (T.TimestampType, T.DateType))]
-        kind = types.get(target) or (instants or [types[found[0]]])[0]
-        movable = [n for n in found if types[n] == kind]
-        promoted = F.coalesce(*[p.getField(n) for n in movable + [target] * (target in types)])
-        if movable == ["time", "create_time"]:
+        taken = F.lit(False)
+        by_type: dict[str, list[Column]] = {}
+        for name in found:
+            value = p.getField(name)
+            by_type.setdefault(types[name].simpleString(), []).append(F.when(~taken, value))
+            taken = taken | value.isNotNull()
+            values.pop(name)
+        if "time" in found and "create_time" in found:
             values["create_time"] = F.when(p.getField("time").isNotNull(), p.getField("create_time"))
-            values.pop("time")
-        elif movable:
-            values.pop(movable[0])
-        if movable:
-            values.pop(target, None)
-            values[target] = promoted
+        for i, moved in enumerate(by_type.values()):
+            values[f"{target}{ALTERNATIVE}{i}" if i else target] = F.coalesce(*moved)
     return records.withColumn("properties", F.struct(*[value.alias(name) for name, value in values.items()]))
 
 
-def escape_reserved(records: DataFrame, reserved=RESERVED_NAMES, ip_from: str | None = "IP") -> DataFrame:
-    """Prefix property names reserved by the collector (ignoring case) with ``__``;
-    with ``ip_from``, ``$ip`` is a copy of that property, or ``127.0.0.1`` if absent."""
-    fields = _field_names(records)
+def escape_reserved(records: DataFrame, reserved=RESERVED_NAMES) -> DataFrame:
+    """Prefix property names reserved by the collector (ignoring case) with ``__``."""
     low = {r.lower() for r in reserved}
     p = F.col("properties")
-    out = [p.getField(f.name).alias("__" + f.name if f.name.lower() in low else f.name) for f in fields
-           if not (ip_from and f.name == "$ip")]
-    if ip_from:
-        names = [f.name for f in fields]
-        source = p.getField(ip_from) if ip_from in names else F.lit(LOOPBACK_IP)
-        out.append(F.coalesce(source, F.lit(LOOPBACK_IP)).alias("$ip"))
+    out = [p.getField(f.name).alias("__" + f.name if f.name.lower() in low else f.name) for f in _field_names(records)]
     return records.withColumn("properties", F.struct(*out))
 
 

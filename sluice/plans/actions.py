@@ -98,18 +98,18 @@ def action_events_hourly(spark: SparkSession, root: str | None, run_date: str |
 
 def action_records(flat: DataFrame) -> DataFrame:
     """Records of action events; reserved property names are escaped."""
-    return escape_reserved(to_records(flat), ip_from=None)
+    return escape_reserved(to_records(flat))
 
 
 def deliver_action_events(spark: SparkSession, root: str | None, transport, project: str, out_dir: str,
-                          run_date: str, hour: str | None = None, writers: int | None = None):
+                          run_date: str, hour: str | None = None, writers: int | None = None, shuffle: bool = True):
     """Run the action feed of an hour (20 writers by default) or of a day (no cap)."""
     log = table(spark, root, "server_actions")
     flat = action_events(log, table(spark, root, "version_names"), normalize_date(run_date), hour)
     if writers is None and hour is not None:
         writers = 20
     job = "action_events_hourly" if hour is not None else "action_events_daily"
-    return deliver_records(action_records(flat), transport, project, out_dir, job, run_date, writers=writers)
+    return deliver_records(action_records(flat), transport, project, out_dir, job, run_date, writers=writers, shuffle=shuffle)
 
 
 def path_events(flat: DataFrame) -> DataFrame:
@@ -125,11 +125,11 @@ def action_path_events(spark: SparkSession, root: str | None, run_date: str | No
 
 
 def deliver_action_path_events(spark: SparkSession, root: str | None, transport, project: str, out_dir: str,
-                               run_date: str | None = None, writers: int | None = None):
+                               run_date: str | None = None, writers: int | None = None, shuffle: bool = True):
     """Deliver both events of each request of a day."""
     day = day_or_latest(table(spark, root, "server_actions"), run_date)
     records = action_records(action_path_events(spark, root, day))
-    return deliver_records(records, transport, project, out_dir, "action_path_events", day, writers=writers)
+    return deliver_records(records, transport, project, out_dir, "action_path_events", day, writers=writers, shuffle=shuffle)
 
 
 # ---------------------------------------------------------------- catalog reports

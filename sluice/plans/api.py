@@ -84,6 +84,7 @@ def api_events_hourly(
 def deliver_api_events(
     spark: SparkSession, root: str | None, transport, project: str, out_dir: str,
     run_date: str, hour: str | None = None, writers: int | None = None,
+    shuffle: bool = True,
 ):
     """Run the API feed of a day (10 writers by default) or of an hour (no cap)."""
     calls = table(spark, root, "api_calls")
@@ -91,7 +92,7 @@ def deliver_api_events(
     if writers is None and hour is None:
         writers = 10
     job = "api_events_hourly" if hour is not None else "api_events_daily"
-    return deliver_flat(flat, transport, project, out_dir, job, run_date, writers=writers)
+    return deliver_flat(flat, transport, project, out_dir, job, run_date, writers=writers, shuffle=shuffle)
 
 
 # ---------------------------------------------------------------- dimension reports
@@ -216,11 +217,11 @@ def api_error_spikes(spark: SparkSession, root: str | None, min_errors: int = 10
 
     Errors are counted per (app, hour) first; the hour grid per app spans only its
     own first to last hour, so the trailing-window sort is bounded by the time
-    range, not by the number of calls.
+    range, not by the number of calls. Partitions that name no real hour are left out.
     """
     calls = table(spark, root, "api_calls")
     hour = utc_hour_start("dt", "hr")
-    per_hour = calls.groupBy(clean_null_text("app_id").alias("app_id"), hour.alias("h")).agg(
+    per_hour = calls.where(hour.isNotNull()).groupBy(clean_null_text("app_id").alias("app_id"), hour.alias("h")).agg(
         F.count_if(F.col("error_code").isNotNull() & (F.col("error_code") != 0)).alias("errors"))
     span = per_hour.groupBy("app_id").agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
     grid = span.select("app_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("h"))

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.dates import partition_day
 from sluice.operators.components import connected_components
 from sluice.plans.common import table
 from sluice.session import shared_dir
@@ -34,11 +35,12 @@ DAY_MICROS = 86_400_000_000
 
 def late_row_audit(spark: SparkSession, root: str | None) -> DataFrame:
     """Per fact table and partition day: rows, rows without time, rows whose event
-    time is before the partition day, more than a day before, and the largest lag."""
+    time is before the partition day, more than a day before, and the largest lag.
+    Rows whose partition names no real day are counted, but never late."""
     parts = []
     for name in FACT_TABLES:
         src, t = table(spark, root, name), event_time(name)
-        start = F.unix_date(F.to_date(F.col("dt"), "yyyyMMdd")).cast("bigint") * F.lit(DAY_MICROS)
+        start = F.unix_date(partition_day("dt")).cast("bigint") * F.lit(DAY_MICROS)
         parts.append(src.select(F.lit(name).alias("table_name"), "dt",
                                 F.unix_micros(t).alias("_t"), start.alias("_start")))
     rows = reduce(DataFrame.unionByName, parts)
@@ -72,8 +74,7 @@ def duplicate_row_audit(spark: SparkSession, root: str | None) -> DataFrame:
 
 
 def _valid_day(c: str):
-    parsed = F.try_to_timestamp(F.col(c), F.lit("yyyyMMdd"))
-    return F.col(c).rlike(r"\A[0-9]{8}\z") & (F.date_format(parsed, "yyyyMMdd") == F.col(c))
+    return F.date_format(partition_day(c), "yyyyMMdd") == F.col(c)
 
 
 def version_findings(dim: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ def collaboration_feeds_daily(spark: SparkSession, root: str | None, run_date: s
 
 
 def deliver_collaboration(spark: SparkSession, root: str | None, transport, project: str, out_dir: str,
-                          run_date: str, writers: int | None = 10) -> dict:
+                          run_date: str, writers: int | None = 10, shuffle: bool = True) -> dict:
     """Deliver each kind as its own feed (own run and counters, ``writers`` senders each).
 
     The reduced cells are written once below ``out_dir`` and shared by the three runs.
@@ -153,7 +153,7 @@ def deliver_collaboration(spark: SparkSession, root: str | None, transport, proj
         enriched = keyed.join(reduced.withColumnRenamed("row_key", "_fact_key"), "_fact_key", "left")
         flat = shape_feed_events(enriched, kind)
         runs[kind] = deliver_flat(flat, transport, project, f"{out_dir}/{kind}", f"feed_{kind}_events", day,
-                                  writers=writers, flag_errors=False)
+                                  writers=writers, shuffle=shuffle, flag_errors=False)
     return runs
 
 

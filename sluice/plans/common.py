@@ -55,6 +55,13 @@ class FeedRun:
         return not self.flags
 
 
+def summary(outcomes: DataFrame, job: str, run_date: str | None) -> FeedRun:
+    """Counters of stored outcomes; any failure is flagged."""
+    counts = delivery_counts(outcomes, keys=()).first()
+    sent, failed = int(counts["sent"] or 0), int(counts["failed"] or 0)
+    return FeedRun(job, run_date, outcomes, sent, failed, 0, ["errors"] if failed else [])
+
+
 def deliver_records(
     records: DataFrame,
     transport,
@@ -62,7 +69,7 @@ def deliver_records(
     out_dir: str,
     job: str,
     run_date: str | None,
-    writers: int | None = None,
+    writers: int | dict[str, int] | None = None,
     shuffle: bool = True,
     batch_size: int = DEFAULT_BATCH_SIZE,
     min_sent: int | None = None,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.cleaning import EPOCH, EPOCH_DAY, MISSING_NUMBER, fill_null
+from sluice.functions.cleaning import EPOCH, EPOCH_DAY, MISSING_NUMBER, fill_sentinels
 from sluice.functions.dates import utc_day
 from sluice.functions.identity import user_key
 from sluice.operators.records import union_feeds
@@ -27,12 +27,8 @@ INVALID_DEVICES = ("", "null", "NULL")
 
 def shape_logins(logins: DataFrame, keep=()) -> DataFrame:
     """Login rows -> typed login events. Only NULLs are replaced; ``'null'`` text stays."""
-    types = {f.name: f.dataType for f in logins.schema.fields}
-    filled = logins.withColumns({
-        **{c: fill_null(c, "") for c in LOGIN_TEXT},
-        **{c: fill_null(c, MISSING_NUMBER, types[c]) for c in LOGIN_NUMBERS},
-        "time": fill_null("time", EPOCH),
-    })
+    defaults = {**dict.fromkeys(LOGIN_TEXT, ""), **dict.fromkeys(LOGIN_NUMBERS, MISSING_NUMBER), "time": EPOCH}
+    filled = fill_sentinels(logins, defaults)
     return filled.select(
         F.col("enterprise_id").cast("string").alias("distinct_id"),
         F.lit(LOGIN_EVENT).alias("event"),
@@ -63,12 +59,9 @@ def login_events(spark: SparkSession, root: str | None, run_date: str | None = N
 
 
 def statistic_events_of(stats: DataFrame) -> DataFrame:
-    types = {f.name: f.dataType for f in stats.schema.fields}
-    filled = stats.withColumns({
-        "business_code": fill_null("business_code", ""), "client_version": fill_null("client_version", ""),
-        "os_version": fill_null("os_version", ""), "platform": fill_null("platform", MISSING_NUMBER, types["platform"]),
-        "total_count": fill_null("total_count", MISSING_NUMBER, types["total_count"]),
-        "dt": fill_null("dt", EPOCH_DAY),
+    filled = fill_sentinels(stats, {
+        "business_code": "", "client_version": "", "os_version": "", "platform": MISSING_NUMBER,
+        "total_count": MISSING_NUMBER, "dt": EPOCH_DAY,
     })
     return filled.select(F.col("dt").alias("distinct_id"), F.lit(STATISTIC_EVENT).alias("event"),
                          "business_code", "platform", "client_version", "os_version", "total_count", "dt")
@@ -101,12 +94,12 @@ def daily_login_feeds(spark: SparkSession, root: str | None, run_date: str | Non
 
 
 def deliver_daily_logins(spark: SparkSession, root: str | None, transport, project: str, out_dir: str,
-                         run_date: str, selector: int = 0, writers: int | None = 12):
+                         run_date: str, selector: int = 0, writers: int | None = 12, shuffle: bool = True):
     """Deliver the selected login feeds as one run with one failure counter
-    (merged to at most ``writers`` senders without a shuffle)."""
+    (at most ``writers`` senders)."""
     flat = daily_login_feeds(spark, root, run_date, selector).drop("feed")
     return deliver_flat(flat, transport, project, out_dir, "daily_login_feeds", run_date,
-                        writers=writers, shuffle=False)
+                        writers=writers, shuffle=shuffle)
 
 
 # ---------------------------------------------------------------- reports

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from sluice.functions.cleaning import default_blank_key
 from sluice.functions.identity import user_key
+from sluice.operators.records import to_records
 from sluice.operators.resolve import RESOLVED, resolve_tenant
-from sluice.plans.common import day_or_latest, deliver_flat, table
+from sluice.plans.common import day_or_latest, deliver_records, table
 from sluice.sources.tables import normalize_date
 
 UNRESOLVED_MESSAGING = -10000
@@ -174,14 +175,19 @@ def messaging_all_feeds(spark: SparkSession, root: str | None, run_date: str | N
 
 
 def deliver_messaging(spark: SparkSession, root: str | None, transport, project: str, out_dir: str,
-                      run_date: str, feeds=None, writers: int | None = 10):
-    """Deliver the selected feeds of a day as one run with shared counters; the
-    writer cap merges partitions without a shuffle (at most ``writers`` per feed)."""
+                      run_date: str, feeds=None, writers: int | None = 10, shuffle: bool = True):
+    """Deliver the selected feeds of a day as one run with shared counters; each feed
+    has its own senders, at most ``writers``. Without ``shuffle``, partitions are merged
+    to that many for each feed, which the feeds then share."""
     chosen = check_feeds(feeds)
     flat = messaging_events(spark, root, run_date, chosen).drop("dt")
-    cap = writers * len(chosen) if writers and writers > 0 else writers
-    return deliver_flat(flat, transport, project, out_dir, "messaging_all_feeds", normalize_date(run_date),
-                        writers=cap, shuffle=False)
+    capped = writers is not None and writers > 0
+    if capped and shuffle:
+        limits = dict.fromkeys(chosen, writers)
+    else:
+        limits = writers * len(chosen) if capped else writers
+    return deliver_records(to_records(flat, carry=("feed",)), transport, project, out_dir, "messaging_all_feeds",
+                           normalize_date(run_date), writers=limits, shuffle=shuffle)
 
 
 def messaging_daily_by_tenant(spark: SparkSession, root: str | None) -> DataFrame:

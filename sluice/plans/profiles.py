@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from sluice.functions.cleaning import blank_to_null
 from sluice.functions.dates import parse_plain_timestamp, parse_text_date, utc_format
-from sluice.operators.dimension import ACTIVE_STATUS, OPEN_END, dimension_current
+from sluice.operators.delivery import delete_records
+from sluice.operators.dimension import ACTIVE_STATUS, OPEN_END, dimension_current, distinct_pairs, drop_blank_rows
 from sluice.operators.enrich import flag_membership, join_attributes
 from sluice.operators.records import to_records
 from sluice.plans.common import day_or_latest, deliver_records, table
+from sluice.sources.tables import scan_snapshot
 
 PROFILE_SET = "profile_set"
 PROFILE_DELETE = "profile_delete"
@@ -46,25 +48,28 @@ def tenant_profiles(spark: SparkSession, root: str | None) -> DataFrame:
 
 
 def deliver_tenant_profiles(spark: SparkSession, root: str | None, transport, project: str, out_dir: str,
-                            run_date: str | None = None, writers: int | None = 20):
+                            run_date: str | None = None, writers: int | None = 20, shuffle: bool = True):
     """Deliver wide-table profiles (NULL ids fail as ``missing_id``)."""
     flat = wide_profiles(table(spark, root, "tenant_wide"))
     records = to_records(flat, record_type=PROFILE_SET, event_col=None)
-    return deliver_records(records, transport, project, out_dir, "tenant_profiles", run_date, writers=writers)
+    return deliver_records(records, transport, project, out_dir, "tenant_profiles", run_date, writers=writers, shuffle=shuffle)
 
 
-def assemble_profiles(dim: DataFrame, partners: DataFrame, rollout: DataFrame, accounts: DataFrame) -> DataFrame:
+def assemble_profiles(dim: DataFrame, partners: DataFrame, rollout: DataFrame, accounts: DataFrame,
+                      days: list[str] | None = None) -> DataFrame:
     """Profiles from the current dimension versions plus partner department,
     rollout membership and account counts.
 
     ``partners`` has (enterprise_id, dept_name), ``rollout`` (enterprise_id) and
     ``accounts`` (enterprise_id, enable_account_num), each already distinct.
     Every current version row (repeats kept) yields one profile per matching
-    partner row and counts row; a missing count is 0.
+    partner row and counts row; a missing count is 0. With ``days``, partners and
+    accounts also have ``run_date``, and each of these days has its own profiles.
     """
-    base = dimension_current(dim)
-    joined = join_attributes(base, [(partners, {"dept_name": None}), (accounts, {"enable_account_num": 0})],
-                             "enterprise_id")
+    base, key = dimension_current(dim), ["enterprise_id"]
+    if days is not None:
+        base, key = base.withColumn("run_date", F.explode(F.lit(days))), ["enterprise_id", "run_date"]
+    joined = join_attributes(base, [(partners, {"dept_name": None}), (accounts, {"enable_account_num": 0})], key)
     flagged = flag_membership(joined, rollout, "enterprise_id", "is_gray")
     exprs = {
         "distinct_id": F.col("enterprise_id").cast("string"),
@@ -74,20 +79,37 @@ def assemble_profiles(dim: DataFrame, partners: DataFrame, rollout: DataFrame, a
         "app_start_time": parse_plain_timestamp("app_start_time"),
         "enable_account_num": F.col("enable_account_num").cast("int"),
     }
-    return flagged.select(*[(exprs[c] if c in exprs else F.col(c)).alias(c) for c in SHARED_OUT])
+    return flagged.select(*key[1:], *[(exprs[c] if c in exprs else F.col(c)).alias(c) for c in SHARED_OUT])
 
 
-def deliver_assembled_profiles(spark: SparkSession, root: str | None, transport, project: str, out_dir: str,
-                               run_date: str | None = None, writers: int | None = 20):
-    """Assemble profiles from the dimension and a day's partner and account tables, and deliver them."""
+def assembled_profiles_of(spark: SparkSession, root: str | None, run_date: str | None = None) -> DataFrame:
+    """Profiles assembled from the dimension and a day's partner and account snapshots.
+
+    Blank departments and unknown account counts are no entries; repeated ones count once.
+    """
+    day = day_or_latest(table(spark, root, "partners"), run_date)
+    return assembled_profiles_by_day(spark, root, [day]).drop("run_date")
+
+
+def assembled_profiles_by_day(spark: SparkSession, root: str | None, days: list[str]) -> DataFrame:
+    """:func:`assembled_profiles_of` for several days in one plan, tagged ``run_date``."""
     partners, accounts = table(spark, root, "partners"), table(spark, root, "account_counts")
-    day = day_or_latest(partners, run_date)
-    dept = partners.where(F.col("dt") == day).select("enterprise_id", F.col("seller_account_dept_name").alias("dept_name"))
-    counts = accounts.where(F.col("dt") == day).select("enterprise_id", "enable_account_num")
-    rollout = table(spark, root, "rollout_members").select("enterprise_id")
-    flat = assemble_profiles(table(spark, root, "tenant_versions"), dept.distinct(), rollout.distinct(), counts.distinct())
-    records = to_records(flat, record_type=PROFILE_SET, event_col=None)
-    return deliver_records(records, transport, project, out_dir, "assembled_profiles", day, writers=writers)
+    if len(days) == 1:
+        partners, accounts = scan_snapshot(partners, days[0]), scan_snapshot(accounts, days[0])
+    dept = drop_blank_rows(partners, "seller_account_dept_name").withColumnsRenamed(
+        {"seller_account_dept_name": "dept_name", "dt": "run_date"})
+    counts = accounts.where(F.col("enable_account_num").isNotNull()).withColumnRenamed("dt", "run_date")
+    return assemble_profiles(
+        table(spark, root, "tenant_versions"), distinct_pairs(dept, ("enterprise_id", "run_date", "dept_name")),
+        table(spark, root, "rollout_members"), distinct_pairs(counts, ("enterprise_id", "run_date", "enable_account_num")), days)
+
+
+def deliver_assembled_profiles(spark: SparkSession, root: str | None, transport, project: str, out_dir: str,
+                               run_date: str | None = None, writers: int | None = 20, shuffle: bool = True):
+    """Assemble the profiles of a day and deliver them."""
+    day = day_or_latest(table(spark, root, "partners"), run_date)
+    records = to_records(assembled_profiles_of(spark, root, day), record_type=PROFILE_SET, event_col=None)
+    return deliver_records(records, transport, project, out_dir, "assembled_profiles", day, writers=writers, shuffle=shuffle)
 
 
 def profile_deletes(dim: DataFrame) -> DataFrame:
@@ -104,11 +126,10 @@ def delete_profiles(spark: SparkSession, root: str | None) -> DataFrame:
 
 
 def deliver_profile_deletes(spark: SparkSession, root: str | None, transport, project: str, out_dir: str,
-                            run_date: str | None = None):
-    from sluice.operators.delivery import delete_records
-
+                            run_date: str | None = None, writers: int | None = None, shuffle: bool = True):
+    """Delete the profiles of tenants without an active current version."""
     records = delete_records(delete_profiles(spark, root))
-    return deliver_records(records, transport, project, out_dir, "delete_profiles", run_date)
+    return deliver_records(records, transport, project, out_dir, "delete_profiles", run_date, writers=writers, shuffle=shuffle)
 
 
 def _as_text(c: str, data_type) -> F.Column:

@@ -18,7 +18,6 @@ from sluice.operators.transport import FileTransport
 from sluice.plans import actions, api, generic, logins, messaging
 from sluice.plans.common import day_or_latest, deliver_flat, table
 from sluice.session import run_dir
-from sluice.sources.sql import load_query_text
 from sluice.sources.tables import normalize_date, path_kind
 
 OUTCOME_OUT = ("project", "type", "distinct_id", "event", "properties", "ok", "reason")
@@ -45,7 +44,7 @@ def _feed_records(spark: SparkSession, root: str | None, feed: str, day: str | N
         log = table(spark, root, "server_actions")
         flat = actions.action_events(log, table(spark, root, "version_names"), day, keep=("dt",))
         return actions.action_records(flat.drop("dt")).withColumn("dt", F.lit(day)) if day else \
-            actions.escape_reserved(to_records(flat, carry=("dt",)), ip_from=None)
+            actions.escape_reserved(to_records(flat, carry=("dt",)))
     if feed == "api_events_daily":
         calls, versions = table(spark, root, "api_calls"), table(spark, root, "tenant_versions")
         if day:
@@ -64,8 +63,7 @@ def _feed_records(spark: SparkSession, root: str | None, feed: str, day: str | N
             rows = generic.query_events(table(spark, root, "user_logins"), "b_login_sql", "enterprise_id")
             return rows.withColumn("dt", F.col("properties.dt"))
         generic.register_tables(spark, root, ["user_logins"])
-        query = load_query_text(spark, generic.stored_query_path())
-        return generic.sql_text_records(spark, query, {"dt": day}, "b_login_sql", "enterprise_id").withColumn(
+        return generic.sql_text_records(spark, generic.packaged_query(), {"dt": day}, "b_login_sql", "enterprise_id").withColumn(
             "dt", F.lit(day))
     raise ValueError(f"unknown feed {feed!r}")
 

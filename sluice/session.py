@@ -28,6 +28,8 @@ RECOMMENDED_CONF = {
     # Streams that must remember every row keep their state on disk, not in the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # Feeds have many columns; noting the Python line of each doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

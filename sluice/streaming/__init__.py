@@ -12,11 +12,13 @@ from sluice.streaming.feeds import (
     start_action_events,
     start_login_dedup,
     start_message_events,
+    start_silent_tenants,
     stream_table,
     streaming_action_events,
     streaming_hourly_tenant_counts,
     streaming_login_dedup,
     streaming_message_events,
+    streaming_silent_tenants,
 )
 
 __all__ = [
@@ -24,9 +26,11 @@ __all__ = [
     "start_action_events",
     "start_login_dedup",
     "start_message_events",
+    "start_silent_tenants",
     "stream_table",
     "streaming_action_events",
     "streaming_hourly_tenant_counts",
     "streaming_login_dedup",
     "streaming_message_events",
+    "streaming_silent_tenants",
 ]

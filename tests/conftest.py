@@ -15,7 +15,8 @@ from sluice.session import RECOMMENDED_CONF
 
 TABLES = (
     "server_actions api_calls tenant_versions version_names chat_sessions chat_messages workitem_messages "
-    "user_logins login_stats feed_actions feed_cells tenant_wide documents"
+    "user_logins login_stats feed_actions feed_cells tenant_wide documents "
+    "partners rollout_members account_counts dead_letters"
 ).split()
 
 

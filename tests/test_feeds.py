@@ -184,7 +184,8 @@ def test_tokens_written_one_per_line(spark, root):
     empty = runs.write_tokens(spark, root, out)
     counts = runs.tokenize_lines(spark, root)
     assert spark.read.text(out).count() == counts.agg(F.sum("occurrences")).first()[0]
-    assert empty >= 0
+    lines = runs.text_lines(spark.read.parquet(f"{root}/documents.parquet"))
+    assert empty == lines.where("line = ''").count()
 
 
 def test_days_do_not_depend_on_the_session_zone(spark, root):

@@ -21,15 +21,15 @@ from sluice.operators.delivery import check_records, dry_run
 from sluice.operators.enrich import backfill_from_dictionary, feed_lookup_key
 
 PATHS = [
-    ("/Dump.aspx", "CEP_Dump.aspx", "", "", ""),
-    ("/StaticFiles/", "CEP_StaticFiles", "", "", ""),
-    ("/H/Approve/SendReply", "CEP_H_Approve", "", "", "SendReply"),
-    ("/a/iphone/Feed/Reply", "CEP_a_iphone_Feed", "", "", "Reply"),
-    ("FRL/WebReg/Register/Init", "CEP_FRL_WebReg", "CEP_FRL_WebReg_Register", "", "Init"),
-    ("/a/iphone/GlobalInfo/SubmitPnsTokenForIOS", "CEP_a_iphone_GlobalInfo", "", "", "SubmitPnsTokenForIOS"),
+    ("/ping", "CEP_ping", "", "", ""),
+    ("/files/", "CEP_files", "", "", ""),
+    ("/web/orders/list", "CEP_web_orders", "", "", "list"),
+    ("/a/tablet/orders", "CEP_a_tablet_orders", "", "", ""),
+    ("/a/tablet/orders/list", "CEP_a_tablet_orders", "", "", "list"),
+    ("web/shop/orders/list", "CEP_web_shop", "CEP_web_shop_orders", "", "list"),
     ("/x/y?q=1", "CEP_x_y?q=1", "", "", ""),
-    ("/A/x/y", "CEP_A_x_y", "", "", ""),
-    ("/a/b/c/d/e/f", "CEP_a_b", "CEP_a_b_c", "CEP_a_b_c_d", "f"),
+    ("/A/b/c", "CEP_A_b_c", "", "", ""),
+    ("/a/1/2/3/4/5", "CEP_a_1", "CEP_a_1_2", "CEP_a_1_2_3", "5"),
     ("//x", "CEP__x", "", "", ""),
     ("/x//y", "CEP_x_", "", "", "y"),
     ("", "", "", "", ""),
@@ -61,10 +61,10 @@ def test_normalize_event_name(spark):
 
 
 def test_parse_text_date(spark):
-    rows = [("Tue May 14 09:10:53 CST 2013",), ("Thu Nov 17 16:51:40 CST 2016",), ("Sat Feb 30 09:10:53 CST 2013",),
+    rows = [("Fri Jul 03 04:05:06 CST 2015",), ("Wed Dec 30 23:59:59 CST 2020",), ("Sat Feb 30 01:02:03 CST 2019",),
             ("junk",), ("",), (None,), ("Sun Jan 20 00:31:31 UTC 2013",), ("Mon Jun 19 20:04:48 GMT+08:00 2023",)]
     got = [r[0] for r in spark.createDataFrame(rows, "t string").select(parse_text_date("t")).collect()]
-    assert got == [dt.datetime(2013, 5, 14, 1, 10, 53), dt.datetime(2016, 11, 17, 8, 51, 40), None, None, None, None,
+    assert got == [dt.datetime(2015, 7, 2, 20, 5, 6), dt.datetime(2020, 12, 30, 15, 59, 59), None, None, None, None,
                    dt.datetime(2013, 1, 20, 0, 31, 31), dt.datetime(2023, 6, 19, 12, 4, 48)]
 
 

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import parse_text_date, utc_format
-from sluice.operators.records import promote_time_and_ip
+from sluice.operators.delivery import dry_run
+from sluice.operators.records import promote_time_and_ip, rows_to_events
 from sluice.operators.transport import FileTransport
+from sluice.plans import api, audits
 from sluice.plans.audits import connected_users
 from sluice.plans.common import deliver_flat, table
 from sluice.plans.runs import backfill_api_events
 from sluice.streaming.feeds import run_to_end, start_action_events
+from tests.conftest import spark_rows
 
 
 def test_long_chain_of_users_is_one_cluster(spark):
@@ -56,14 +60,33 @@ def test_backfill_goes_on_after_a_stop_in_delivery(spark, root, tmp_path, monkey
 
 
 def test_time_moves_without_conversion(spark):
-    at = dt.datetime(2026, 1, 2)
-    df = spark.createDataFrame([("soon", at, None), (None, at, None), (None, None, at)], "time string, create_time timestamp, `$time` timestamp")
-    got = promote_time_and_ip(df.select(F.struct("*").alias("properties"))).select("properties.*").collect()
-    assert [(r["$time"], r["time"]) for r in got] == [(at, "soon"), (at, None), (at, None)]
+    at, later = dt.datetime(2026, 1, 2), dt.datetime(2026, 1, 3)
+    df = spark.createDataFrame(
+        [("soon", at, later, "192.0.2.1", 1), (None, at, later, None, 2), (None, None, later, None, 3)],
+        "time string, create_time timestamp, `$time` timestamp, ip string, k int")
+    checked = dry_run(promote_time_and_ip(rows_to_events(df, "ok", "k"))).collect()
+    assert [r["reason"] for r in checked] == ["bad_time", None, None]
+    assert [json.loads(r["properties"]) for r in checked] == [
+        {"create_time": "2026-01-02 00:00:00.000", "k": 1, "$time": "soon", "$ip": "192.0.2.1"},
+        {"k": 2, "$time": "2026-01-02 00:00:00.000"}, {"k": 3, "$time": "2026-01-03 00:00:00.000"}]
+
+
+def test_impossible_days_are_counted_but_never_late(spark, root, tmp_path):
+    def copy(name, rows):
+        source = spark.read.parquet(f"{root}/{name}.parquet")
+        rows(source).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    odd = F.lit("20260230")
+    for name in audits.FACT_TABLES:
+        copy(name, lambda t: t.withColumn("dt", odd).limit(5))
+    audit = {r["table_name"]: r for r in audits.late_row_audit(spark, str(tmp_path)).collect()}
+    assert set(audit) == set(audits.FACT_TABLES)
+    assert all((r["dt"], r["rows"], r["late"], r["max_lag_hours"]) == ("20260230", 5, 0, None) for r in audit.values())
+    assert api.api_error_spikes(spark, str(tmp_path)).isEmpty()
 
 
 def test_dates_know_their_zones_and_skipped_hours(spark):
-    texts = spark.createDataFrame([("Tue May 14 09:10:53 XYZ+08:00 2013",), ("Tue May 14 09:10:53 GMT+08:00 2013",)], "t string")
+    texts = spark.createDataFrame([("Fri Jul 03 04:05:06 XYZ+08:00 2015",), ("Fri Jul 03 04:05:06 GMT+08:00 2015",)], "t string")
     assert [r[0] is None for r in texts.select(parse_text_date("t")).collect()] == [True, False]
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -74,10 +97,26 @@ def test_dates_know_their_zones_and_skipped_hours(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_open_hours_of_the_hourly_counts_are_left_out(spark, root):
+def test_hourly_counts_equal_the_closed_hours_of_a_batch(spark, root):
     from sluice.streaming import streaming_hourly_tenant_counts
 
-    got = streaming_hourly_tenant_counts(spark, root)
-    log = table(spark, root, "server_actions")
-    assert 0 < got.agg(F.sum("requests")).first()[0] <= log.count()
-    assert got.groupBy("hour_start", "eid").count().where("count > 1").isEmpty()
+    log = table(spark, root, "server_actions").where("visit_time is not null")
+    newest = log.agg(F.max("visit_time")).first()[0]
+    hours = log.groupBy(F.date_trunc("hour", "visit_time").alias("hour_start"), "eid").count()
+    closed = hours.where(F.col("hour_start") + F.expr("interval 3 hours") <= F.lit(newest))
+    got = streaming_hourly_tenant_counts(spark, root).select("hour_start", "eid", "requests")
+    assert closed.count() > 100 and spark_rows(got) == spark_rows(closed)
+
+
+def test_silences_are_found_once_across_restarts(spark, tmp_path):
+    from sluice.streaming.feeds import start_silent_tenants
+
+    start = dt.datetime(2026, 3, 1)
+    hours = {1: [0, 24, 49, 140], 2: [0, 0, 100], 3: [130]}  # tenant 1 pauses for exactly a day, then for longer
+    found = None
+    for part in (range(0, 60), range(60, 200)):  # each run reads the hours that have arrived since the last one
+        rows = [(e, start + dt.timedelta(hours=h)) for e, at in hours.items() for h in at if h in part] + [(None, start)]
+        spark.createDataFrame(rows, "eid long, visit_time timestamp").coalesce(1).write.mode("append").parquet(f"{tmp_path}/server_actions")
+        run_to_end(start_silent_tenants(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/state"))
+        found = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert found == {(e, start + dt.timedelta(hours=h), n) for e, h, n in ((1, 24, 2), (1, 49, 1), (2, 0, 2), (2, 100, 1))}
