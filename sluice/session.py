@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the plans are written for. AQE re-plans joins from runtime sizes
 # (broadcasting only what measured small), splits skewed join partitions and merges
@@ -61,3 +61,40 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below :func:`shared_dir` for one run's stored outputs."""
     return f"{shared_dir(spark)}/sluice/{label}/{uuid.uuid4().hex}"
+
+
+class StoredSteps:
+    """Intermediate tables of one run, stored in a new folder of the shared storage.
+
+    A stored step cuts the lineage like a checkpoint does: it outlives lost executors and
+    hands nothing of its plan on to later steps. :meth:`drop` deletes a step that no
+    table still needed is read from; shuffle files of a step go once it is stored.
+    ``settings`` hold in the session while a step is worked out.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, settings: dict[str, str] | None = None):
+        self._spark = spark
+        self._settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **(settings or {})}
+        self._folder = run_dir(spark, label)
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        before = {key: self._spark.conf.get(key) for key in self._settings}
+        for key, value in self._settings.items():
+            self._spark.conf.set(key, value)
+        try:
+            df.write.parquet(path)
+        finally:
+            for key, value in before.items():
+                self._spark.conf.set(key, value)
+        stored = self._spark.read.schema(df.schema).parquet(path)
+        self._paths[id(stored)] = (stored, path)
+        return stored
+
+    def drop(self, *steps: DataFrame) -> None:
+        """Delete tables that :meth:`store` returned."""
+        for step in steps:
+            _, path = self._paths.pop(id(step))
+            hadoop_path = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
