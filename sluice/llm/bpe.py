@@ -3,7 +3,8 @@
 Byte-pair encoding has one last token for every prefix of a word, and that token
 depends on the prefix alone. The new words of a batch are therefore walked in
 sorted order, as the depth-first order of their trie: the states of a prefix
-that two words share are computed once. No merge loop runs over a word.
+that two words share are computed once. No merge loop runs over a word. An automaton of
+all tokens tells which of them end at each letter.
 
 The vocabulary is a word-level one: text is folded to lower case, white space is
 dropped, and the last character of a word carries a mark of its own.
@@ -18,6 +19,7 @@ from array import array
 from collections.abc import Iterator
 from itertools import chain
 
+import ahocorasick
 import pandas as pd
 import regex
 from pyspark import SparkFiles
@@ -33,6 +35,13 @@ _END = "\n"
 #: Pairs of tokens whose check is kept.
 _MAX_PAIRS = 1_000_000
 _CHUNK = regex.compile(r"[^\x20\x09-\x0D]+")
+#: str.split() takes these for white space, too.
+_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+
+
+def _chunks(text: str) -> list[str]:
+    """Parts of a text between white space."""
+    return _CHUNK.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
 
 
 def _byte_letters() -> dict[int, str]:
@@ -43,20 +52,26 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordEncoder:
-    """Encodes pieces of words; keeps the results of at most max_words different words."""
+    """Encodes pieces of words; keeps the results of at most max_words different words.
+
+    Once there are more, only those that came up in several batches stay.
+    """
 
-    def __init__(self, spec: dict, max_words: int = 300_000):
+    def __init__(self, spec: dict, max_words: int = 200_000):
         model = spec["model"]
         self.ids: dict[str, int] = model["vocab"]
-        self.text = {i: t for t, i in self.ids.items()}
         self.end = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.text.update({i: t for t, i in self.special.items()})
+        texts = {i: t for t, i in (self.ids | self.special).items()}
+        self.text = [texts.get(i, "") for i in range(max(texts) + 1)]
         self._special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._letters = _byte_letters()
         self._max_words = max_words
-        self._words: dict[str, tuple[bytes, str]] = {}
+        # A space, which no word has, goes before special tokens.
+        self._own = {f" {t}": array("I", [i]).tobytes() for t, i in self.special.items()}
+        self._words = dict(self._own)  # the ids of each word
+        self._again: set[str] = set()
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self._rank = {(self.ids[a], self.ids[b]): r for r, (a, b) in enumerate(merges)}
         made: dict[int, tuple[int, int, int]] = {}
@@ -75,14 +90,14 @@ class WordEncoder:
                     until, part = made[part][2], made[part][side]
                 edges[i] = edge
         # Tokens that their own text encodes to; others are never the result of a merge.
-        self._reachable = {
-            t.replace(self.end, _END): i
-            for t, i in self.ids.items()
-            if i not in made or self._fits(*made[i][:2], below=made[i][2])
-        }
-        self._reach: dict[str, int] = {}  # by its last three characters, the length of the longest token
-        for t in self._reachable:
-            self._reach[t[-3:]] = max(len(t), self._reach.get(t[-3:], 3))
+        self._endings = ahocorasick.Automaton()
+        self._lengths = [0] * (max(self.ids.values()) + 1)  # the mark of a word's end counts as a letter
+        for t, i in self.ids.items():
+            if i not in made or self._fits(*made[i][:2], below=made[i][2]):
+                text = t.replace(self.end, _END)
+                self._lengths[i] = len(text)
+                self._endings.add_word(text, i)
+        self._endings.make_automaton()
         self._fit: dict[int, bool] = {}
 
     def _fits(self, left: int, right: int, below: int = _NEVER) -> bool:
@@ -95,43 +110,48 @@ class WordEncoder:
                     return False
         return True
 
-    def _encode_sorted(self, words: list[str]) -> Iterator[list[int]]:
-        """The tokens of each word; words in sorted order share the states of their prefixes."""
-        ids, fit, reach = self._reachable, self._fit, self._reach
+    def _encode_sorted(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word's tokens; words in sorted order share the states of their prefixes."""
+        if not words:
+            return
+        fit, lengths = self._fit, self._lengths
         last: list[int] = []  # the last token of each prefix of the current word, but for the whole word
-        back: list[int] = []  # and the length of the prefix before that token
-        before = ""
-        for word in words:
-            size = len(word)
-            shared, most = 0, min(len(before), size) - 1
-            while shared < most and before[shared] == word[shared]:
-                shared += 1
-            del last[shared:], back[shared:]
-            for end in range(shared + 1, size + 1):
-                part = word[:end] if end < size else word + _END
-                longest = reach.get(part[-3:], 3)
-                for start in range(end - longest if end > longest else 0, end):
-                    token = ids.get(part[start:])
-                    if token is None:
+        at, start, size, done = 0, -1, len(words[0]), 0  # start: the place before the word
+        # Tokens that end at a letter come longest first. None reaches over the mark between two words.
+        for end, token in self._endings.iter(_END.join(words) + _END):
+            prefix = end - start
+            if prefix <= done or prefix == size:
+                continue
+            before = prefix - lengths[token]
+            if before:
+                pair = last[before - 1] << 32 | token
+                try:
+                    if not fit[pair]:
+                        continue
+                except KeyError:
+                    if len(fit) > _MAX_PAIRS:
+                        fit.clear()
+                    fit[pair] = self._fits(last[before - 1], token)
+                    if not fit[pair]:
                         continue
-                    if start:
-                        pair = last[start - 1] << 32 | token
-                        ok = fit.get(pair)
-                        if ok is None:
-                            if len(fit) > _MAX_PAIRS:
-                                fit.clear()
-                            ok = fit[pair] = self._fits(last[start - 1], token)
-                        if not ok:
-                            continue
-                    last.append(token)
-                    back.append(start)
-                    break
-            before = word
-            tokens, at = [], size
-            while at:
-                tokens.append(last[at - 1])
-                at = back[at - 1]
-            yield tokens[::-1]
+            last.append(token)
+            done = prefix
+            if prefix > size:
+                tokens = [token]
+                while before:
+                    token = last[before - 1]
+                    tokens.append(token)
+                    before -= lengths[token]
+                tokens.reverse()
+                yield array("I", tokens).tobytes()
+                at += 1
+                if at == len(words):
+                    return
+                word, following = words[at - 1], words[at]
+                start, size, done, most = end, len(following), 0, min(size, len(following)) - 1
+                while done < most and word[done] == following[done]:
+                    done += 1
+                del last[done:]
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode chunks of text without separators, all their new pieces in one walk."""
@@ -139,7 +159,8 @@ class WordEncoder:
         for chunk in chunks:
             normal = chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk)
             # A capital sigma at a word's end becomes a plain small one here, unlike in str.lower().
-            pieces[chunk] = self._pieces.findall(normal.replace("Σ", "σ").lower())
+            normal = normal.replace("Σ", "σ").lower()
+            pieces[chunk] = [normal] if normal.isalpha() else self._pieces.findall(normal)
         spelled = {
             p: p if p.isascii() and p.isprintable() else p.encode("utf-8", "replace").decode("latin-1").translate(self._letters)
             for p in set(chain.from_iterable(pieces.values()))
@@ -147,33 +168,38 @@ class WordEncoder:
         order = sorted(spelled, key=spelled.get)
         known = dict(zip(order, self._encode_sorted([spelled[p] for p in order]), strict=True))
         for chunk, found in pieces.items():
-            tokens = [t for piece in found for t in known[piece]]
-            self._words[chunk] = (array("I", tokens).tobytes(), " ".join([self.text[t] for t in tokens]))
+            self._words[chunk] = known[found[0]] if len(found) == 1 else b"".join([known[piece] for piece in found])
+
+    def _forget(self) -> None:
+        """Keep only words that came up again, or none if these are too many as well."""
+        kept = self._again if len(self._again) < self._max_words // 2 else ()
+        self._words = {w: self._words[w] for w in kept} | self._own
+        self._again = set()
+
+    def decode(self, ids: bytes) -> str:
+        """The text of ids, given as encode_batch returns them."""
+        return " ".join(map(self.text.__getitem__, memoryview(ids).cast("I")))
 
-    def encode_batch(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
-        """For each text its ids, as little-endian unsigned 32-bit integers, and the decoded text."""
+    def encode_batch(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, as little-endian unsigned 32-bit integers."""
         split = []
         for text in texts:
             text = text or ""
             parts, at = [], 0
             if "<" in text:
                 for m in self._special.finditer(text):
-                    parts += [*_CHUNK.findall(text[at : m.start()]), m]
+                    parts += [*_chunks(text[at : m.start()]), f" {m[0]}"]
                     at = m.end()
-            parts += _CHUNK.findall(text[at:] if at else text)
+            parts += _chunks(text[at:] if at else text)
             split.append(parts)
-        new = {p for parts in split for p in parts if isinstance(p, str)}.difference(self._words)
+        words = set().union(*split)
+        new = words.difference(self._words)
         if len(self._words) + len(new) > self._max_words:
-            self._words.clear()
-            new = {p for parts in split for p in parts if isinstance(p, str)}
+            self._forget()
+            new = words.difference(self._words)
+        self._again |= words - new - self._own.keys()
         self._learn(new)
-        out = []
-        for parts in split:
-            found = [
-                self._words[p] if isinstance(p, str) else (array("I", [self.special[p[0]]]).tobytes(), p[0]) for p in parts
-            ]
-            out.append((b"".join([i for i, _ in found]), " ".join([t for _, t in found if t])))
-        return out
+        return [b"".join(map(self._words.__getitem__, parts)) for parts in split]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -188,15 +214,15 @@ def _encoder(name: str) -> WordEncoder:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text", decode: bool = True
 ) -> DataFrame:
-    """Encode each whole text and decode it again.
+    """Encode each whole text and, with decode, decode it again.
 
     vocabulary: path of the tokenizer file, by default the word-level one in
     the folder TOKENIZER_DIR; Spark hands it to the executors.
 
     Returns id, ids (binary: little-endian unsigned 32-bit integers) and
-    decoded (string), one row for each input row. NULL and empty texts have no ids.
+    decoded (string; NULL without decode), one row for each input row. NULL and empty texts have no ids.
     """
     spark = SparkSession.getActiveSession()
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -206,7 +232,8 @@ def encode_documents(
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(name)
         for frame in batches(frames, chars=2_000_000):
-            ids, decoded = zip(*encoder.encode_batch(frame["text"].tolist()), strict=True)
+            ids = encoder.encode_batch(frame["text"].tolist())
+            decoded = [encoder.decode(i) for i in ids] if decode else None
             yield pd.DataFrame({"id": frame["id"], "ids": ids, "decoded": decoded})
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

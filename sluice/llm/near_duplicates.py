@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.words import batches, gram_hashes, mix, split_words
 from sluice.operators.components import connected_components
-from sluice.session import shared_dir
+from sluice.session import StoredSteps
 
 SHINGLE_WORDS = 5
 #: Documents link from this Jaccard similarity on, as a fraction: 75 of 100.
@@ -39,6 +39,8 @@ CROWD = 16
 _TABLE_BITS = 18
 #: In crowds, documents meet within pairs of size bands, each this much wider than the one before.
 _BAND = 1.05
+#: Rows carry whole texts, two of them where they are compared, so fewer go to Python at a time.
+_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 #: Parts that equal documents are spread over where they meet their first one.
 SALTS = 32
 
@@ -187,13 +189,14 @@ def _across_groups(met: DataFrame) -> DataFrame:
     return pairs.select(F.expr("least(a.id, b.id)").alias("a"), F.expr("greatest(a.id, b.id)").alias("b")).distinct()
 
 
-def remaining_pairs(known: DataFrame, source: DataFrame) -> DataFrame:
+def remaining_pairs(known: DataFrame, source: DataFrame, steps: StoredSteps) -> DataFrame:
     """Pairs of documents in different groups that may still link, a < b.
 
-    known: id, n_shingles, meets and component of each document to compare; source: id and text.
+    known: id, n_shingles, meets and component of each document to compare; source: id and
+    text; steps stores what is worked out on the way. The pairs are stored, too.
     """
     pieces = known.select("id", F.col("n_shingles").alias("n"), "component", F.explode("meets").alias("value"))
-    pieces = _several_groups(pieces.where("value & 1 = 0")).checkpoint()
+    pieces = steps.store(_several_groups(pieces.where("value & 1 = 0")))
     few = pieces.where(F.col("there") <= CROWD).withColumns({"p": F.lit(0), "band": F.lit(-1), "other": F.lit(-1)})
     small = known.where(3 * F.col("n_shingles") < 4 * SMALL).select("id")
     wanted = small.union(pieces.where(F.col("there") > CROWD).select("id")).distinct()
@@ -204,7 +207,7 @@ def remaining_pairs(known: DataFrame, source: DataFrame) -> DataFrame:
             yield rarest(frame, shared.value)
 
     rows = source.join(wanted, "id").select("id", "text").mapInPandas(rare, "value long, id long, n long, p long")
-    rows = _several_groups(rows.join(known.select("id", "component"), "id")).checkpoint()
+    rows = steps.store(_several_groups(rows.join(known.select("id", "component"), "id")))
     pairs = _across_groups(rows.where(F.col("there") <= CROWD).withColumns({"band": F.lit(-1), "other": F.lit(-1)}))
 
     def band(n: Column) -> Column:
@@ -216,20 +219,23 @@ def remaining_pairs(known: DataFrame, source: DataFrame) -> DataFrame:
     crowd = crowd.withColumn("other", F.explode(others))
     least = F.floor(F.pow(F.lit(_BAND), "other"))  # the smallest size in the other band
     crowd = crowd.where((LINK[0] + LINK[1]) * (n - F.col("p")) >= LINK[0] * (n + least))
-    return pairs.union(_across_groups(crowd)).union(_across_groups(few)).distinct()
+    found = steps.store(pairs.union(_across_groups(crowd)).union(_across_groups(few)).distinct())
+    steps.drop(pieces, rows)
+    return found
 
 
-def candidate_pairs(meeting: DataFrame) -> DataFrame:
+def candidate_pairs(meeting: DataFrame, steps: StoredSteps) -> DataFrame:
     """Pairs of documents to compare, a < b, from each id and the values at which it meets others.
 
     At each value a document is paired with the most central one there, which has the
     most values in common with others, and with its neighbours in the order of the
     values that follow. So copies of a text find it even if they are less like each
-    other, and a value that many documents have doesn't give all their pairs.
+    other, and a value that many documents have doesn't give all their pairs. The pairs
+    are stored by steps.
     """
     values = meeting.select("id", F.inline(F.transform("meets", _following)))
     common = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    met = values.join(common, "value").checkpoint()
+    met = steps.store(values.join(common, "value"))
     rank = met.groupBy("id").agg(F.sum(F.floor(F.log2("n") * 8)).alias("rank"))
     central = met.select("id", "value").join(rank, "id").groupBy("value").agg(F.max(F.struct("rank", "id"))["id"].alias("centre"))
     with_centre = met.join(central, "value").select(F.col("centre").alias("a"), F.col("id").alias("b"), "value").where("a <> b")
@@ -237,7 +243,10 @@ def candidate_pairs(meeting: DataFrame) -> DataFrame:
     pairs = with_centre.union(ordered.mapInPandas(_neighbours, "a long, b long, value long"))
     pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     # Odd values stand for single shingles; of the others, similar documents have several.
-    return pairs.agg(F.sum(1 + F.col("value").bitwiseAND(F.lit(1))).alias("weight")).where("weight > 1").select("a", "b")
+    found = pairs.agg(F.sum(1 + F.col("value").bitwiseAND(F.lit(1))).alias("weight")).where("weight > 1").select("a", "b")
+    found = steps.store(found)
+    steps.drop(met)
+    return found
 
 
 def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -266,7 +275,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Documents with equal sets are represented by the first of them.
     """
-    shared_dir(docs.sparkSession)
+    steps = StoredSteps(docs.sparkSession, "near_duplicates", _BATCHES)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -274,13 +283,14 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield sketches(frame)
 
     schema = "id long, n_shingles long, one long, two long, meets array<long>"
-    known = source.mapInPandas(sketch, schema).checkpoint()
+    known = steps.store(source.mapInPandas(sketch, schema))
     filled = known.where("n_shingles > 0")
     digest = ["n_shingles", "one", "two"]
     first = filled.groupBy(*digest).agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     first = first.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = filled.select("id", *digest, F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int").alias("salt"))
-    copies = salted.join(first, [*digest, "salt"]).where("id <> first").select("id", "first").checkpoint()
+    copies = salted.join(first, [*digest, "salt"]).where("id <> first").select("id", "first")
+    copies = steps.store(copies)
 
     def linked(pairs: DataFrame) -> DataFrame:
         with_a = pairs.join(source.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -288,11 +298,16 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return with_both.select("a", "b", "text_a", "text_b").mapInPandas(_linked, "a long, b long")
 
     distinct = filled.join(copies, "id", "left_anti").select("id", "n_shingles", "meets")
-    links = linked(candidate_pairs(distinct.select("id", "meets")).checkpoint()).checkpoint()
+    pairs = candidate_pairs(distinct.select("id", "meets"), steps)
+    links = steps.store(linked(pairs))
+    steps.drop(pairs)
     groups = connected_components(links).withColumnRenamed("node", "id")
-    grouped = distinct.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
-    more = linked(remaining_pairs(grouped, source).checkpoint())
+    grouped = distinct.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = steps.store(grouped)
+    pairs = remaining_pairs(grouped, source, steps)
+    more = steps.store(linked(pairs))
     groups = connected_components(links.union(more)).withColumnRenamed("node", "first")
+    steps.drop(grouped, pairs, links, more)
     placed = known.select("id", "n_shingles").join(copies, "id", "left")
     placed = placed.withColumn("first", F.coalesce("first", "id")).join(groups, "first", "left")
     return placed.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first").alias("component_id"))

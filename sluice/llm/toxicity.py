@@ -94,7 +94,7 @@ def train_toxicity_model(
 
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
         order = np.argsort(mix(frame["id"].map(hash).to_numpy(dtype=np.int64).astype(np.uint64)), kind="stable")
-        rows = [np.append(np.frombuffer(frame["features"].iloc[i], dtype=np.int32), 1 << BITS) for i in order]
+        rows = [np.append(np.frombuffer(frame["features"].iloc[i], dtype=np.int32), np.int32(1 << BITS)) for i in order]
         w = _fit(rows, frame["label"].to_numpy()[order], alpha, beta, l1, l2, passes)
         at = np.flatnonzero(w)
         return pd.DataFrame({"at": at, "weight": w[at]})
