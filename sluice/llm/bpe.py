@@ -33,7 +33,7 @@ _NEVER = 1 << 60
 #: Stands for the mark of a word's end; no letter of a word looks like it.
 _END = "\n"
 #: Pairs of tokens whose check is kept.
-_MAX_PAIRS = 1_000_000
+_MAX_PAIRS = 250_000
 _CHUNK = regex.compile(r"[^\x20\x09-\x0D]+")
 #: str.split() takes these for white space, too.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -170,7 +170,7 @@ class WordEncoder:
         for chunk, found in pieces.items():
             self._words[chunk] = known[found[0]] if len(found) == 1 else b"".join([known[piece] for piece in found])
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Keep only words that came up again, or none if these are too many as well."""
         kept = self._again if len(self._again) < self._max_words // 2 else ()
         self._words = {w: self._words[w] for w in kept} | self._own
@@ -195,7 +195,7 @@ class WordEncoder:
         words = set().union(*split)
         new = words.difference(self._words)
         if len(self._words) + len(new) > self._max_words:
-            self._forget()
+            self.forget()
             new = words.difference(self._words)
         self._again |= words - new - self._own.keys()
         self._learn(new)
@@ -235,6 +235,7 @@ def encode_documents(
             ids = encoder.encode_batch(frame["text"].tolist())
             decoded = [encoder.decode(i) for i in ids] if decode else None
             yield pd.DataFrame({"id": frame["id"], "ids": ids, "decoded": decoded})
+        encoder.forget()  # the worker lives on and may have other work next
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
