@@ -154,11 +154,38 @@ def test_quality_measures_and_verdicts(spark, docs, texts):
         seen = {g: grams.count(g) for g in set(grams)} if len(grams) < 1000 else {}
         again = {k + j for k, g in enumerate(grams) if seen.get(g, 1) > 1 for j in range(3)}
         assert (got[i]["n_words"], got[i]["word_chars"], got[i]["n_dup_lines"]) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)))
+        assert got[i]["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text or ""))
+        assert got[i]["n_recent"] == sum(w in words[max(0, k - 50) : k] for k, w in enumerate(words))
         assert not seen or got[i]["n_repeat_words"] == len(again)
+        assert not seen or got[i]["base_failed"] == (len(words) < 50 or 100 * len(again) > 50 * len(words))
     prose = texts[5]
     junk = {100: prose, 101: " ".join(w + "###" for w in prose.split()), 102: "word " * 90, 103: prose.upper()}
     got = by_id(quality.judge_quality(spark.createDataFrame(list(junk.items()), "doc_id long, text string")))
     assert [got[i]["kept"] for i in junk] == [True, False, False, False]
+    assert quality.judge_quality(docs.limit(0)).isEmpty()
+
+
+def test_doubtful_quality_rules_are_outvoted(spark, texts):
+    prose = texts[5]
+    few_words = random.Random(8).choices(sorted({*prose.split()})[:2000], k=30_000)
+    rows = [
+        (0, prose),
+        (1, " ".join("".join(prose.split()[k : k + 5]) for k in range(0, 400, 5))),  # a script that parts no words
+        (2, " ".join(few_words)),  # long, with the vocabulary of a short text
+        (3, "".join(w + "!! " for w in prose.upper().split())),
+    ]
+    got = by_id(quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[1]["word_chars"] / got[1]["n_words"] > quality.RULES["word_length"][3]
+    assert [got[i]["kept"] for i in range(4)] == [True, True, True, False]
+
+
+def test_learnt_accuracies_change_quality_verdicts():
+    doubts = np.array([doubt for *_, doubt in quality.RULES.values()])
+    votes = np.ones((3, len(doubts)))
+    votes[1:, -1] = -1
+    votes[2, :2] = -1
+    alone, with_others = (quality.learn_posteriors(votes, np.array(counts, dtype=float), doubts)[1] for counts in ([900, 100, 0], [900, 5, 900]))
+    assert with_others < 0.5 < alone  # the last rule is believed where it sides with sure ones
 
 
 def test_edited_copies_of_benchmark_items_are_found(spark, texts):
