@@ -41,6 +41,8 @@ MARKED_RULES = {
 _KEY_MARK = re.compile(r"-----(BEGIN|END) [A-Z ]*PRIVATE KEY-----")
 #: A line break, written out or escaped as in JSON, and a line after it: base64, a header of the key, or nothing.
 _KEY_LINE = re.compile(r"""[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*(?:([A-Za-z0-9+/=]+)(?=[ \t]*(?:[\r\n\\"']|\Z))|[A-Za-z-]+:[^\r\n\\]*)?""")
+#: A run of base64 that no word of a sentence is as long as.
+_KEY_DATA = re.compile(r"[A-Za-z0-9+/=]{16,}")
 RULES = BASE_RULES | MARKED_RULES
 KINDS = list(RULES)
 REDACTED = "[REDACTED]"
@@ -56,11 +58,14 @@ def _compiled() -> tuple[LineScanner, dict[str, re.Pattern]]:
 def _key_end(text: str, at: int) -> int:
     """Where a private key ends whose first line ends at the given place.
 
-    That is behind its last line or, if that is missing, behind the last line of base64.
+    That is behind its last line if at least half of what is in between is base64, and
+    else, as where a sentence names both marks, behind the lines of base64 that follow.
     """
     mark = _KEY_MARK.search(text, at)
     if mark and mark[1] == "END":
-        return mark.end()
+        inside = text[at : mark.start()]
+        if 2 * sum(map(len, _KEY_DATA.findall(inside))) >= len("".join(inside.split())):
+            return mark.end()
     end = at
     while line := _KEY_LINE.match(text, at):
         at = line.end()

@@ -123,10 +123,22 @@ def test_private_keys_are_cut_out_to_their_last_line():
         '{"key": "' + whole.replace("\n", "\\n") + '"}',
         f"{first} starts a key\nplain words",
         f"{first}\n{body}",
+        f"A key starts with {first} and, after many lines, ends with {last} as a rule.",
+        "> " + whole.replace("\n", "\n> ") + "\n> so they wrote",
+        f"{whole.replace(chr(10), ' ')} on one line",
     ]
     clean = [secrets.redact(t, s) for t, s in zip(texts, secrets.secret_spans(texts), strict=True)]
     mark = secrets.REDACTED
-    assert clean == [f"é\n{mark}\nthen {mark} end", f"a {mark}\r\nplain words", f'{{"key": "{mark}"}}', f"{mark} starts a key\nplain words", mark]
+    assert clean == [
+        f"é\n{mark}\nthen {mark} end",
+        f"a {mark}\r\nplain words",
+        f'{{"key": "{mark}"}}',
+        f"{mark} starts a key\nplain words",
+        mark,
+        f"A key starts with {mark} and, after many lines, ends with {last} as a rule.",
+        f"> {mark}\n> so they wrote",
+        f"{mark} on one line",
+    ]
 
 
 def test_toxicity_is_learnt_and_held_out_texts_are_told_apart(spark):
