@@ -3,8 +3,9 @@
 A page becomes a row of text blocks. What a block's tags, class names and links
 say about it is the capacity of its edge to the content or to the boilerplate
 terminal; blocks that follow each other are joined by edges that weigh more the
-closer they are in the document tree. The minimum cut labels all blocks at once,
-so that a short or odd block goes with its surroundings.
+closer they are in the document tree, and less across the border of a marked
+part of the page. The minimum cut labels all blocks at once, so that a short block,
+or one whose class name only hints at boilerplate, goes with its surroundings.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -50,34 +52,68 @@ _CONTENT_TAGS = frozenset(["article", "main"])
 _BOILERPLATE_TAGS = frozenset(["nav", "header", "footer", "aside", "form", "menu", "dialog"])
 _BOILERPLATE_NAMES = frozenset(
     """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    disclaimer footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    promotion related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    disclaimer disqus footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    promotion related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets""".split()
 )
+#: First parts of names that describe an element or the whole page instead of naming it, as in "has-sidebar".
+_DESCRIBING = frozenset("has with without no is not category tag type status format layout theme".split())
+#: Last parts of names that say nothing about what an element holds, as in "cookie-bar".
+_PLAIN_ENDINGS = frozenset(
+    """area bar block body bottom box button buttons container content icon icons inner item items left link links list main outer
+    panel primary right row secondary section slot text top wrap wrapper""".split()
+)
+#: With one of these before it, a header is that of the article.
+_ARTICLE_NAMES = frozenset("article content entry page post story".split())
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Costs of going against a feature of a block, and of parting two neighbours.
 _MARKED_CONTENT = 4.0
 _MARKED_BOILERPLATE = 12.0
+_HINT_OF_BOILERPLATE = 0.4
 _MOSTLY_LINKS = 3.0
-_PROSE = 1.0
+_ANY_TEXT, _LONG_TEXT = 0.3, 0.7
 _SMOOTH = 1.5
+#: What is left of an edge across the border of a marked part.
+_ACROSS = 0.1
 
 
 @dataclass
 class _Block:
     path: tuple[int, ...]
     bias: float
+    part: int
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
 
+@lru_cache(maxsize=10_000)
+def _name_says(name: str) -> float | None:
+    """What one class name, id or role says; None for the header of an article.
+
+    The last telling part names the element: "site-footer" is a footer, "social-science"
+    is no social bar but has a hint of one.
+    """
+    parts = [part.lower() for part in _NAME_PARTS.findall(name)]
+    if not parts or parts[0] in _DESCRIBING:
+        return 0.0
+    while len(parts) > 1 and parts[-1] in _PLAIN_ENDINGS:
+        parts.pop()
+    if parts[-1] == "header" and not _ARTICLE_NAMES.isdisjoint(parts):
+        return None
+    if parts[-1] in _BOILERPLATE_NAMES:
+        return -_MARKED_BOILERPLATE
+    return 0.0 if _BOILERPLATE_NAMES.isdisjoint(parts) else -_HINT_OF_BOILERPLATE
+
+
 def _bias_of(tag: str, attributes: str, inside_content: bool) -> float:
     """What an element says about all text in it: over 0 for content."""
     if tag in ("html", "body"):
         return 0.0
-    names = {n for value in _NAMED.findall(attributes) for n in re.split(r"[^a-z]+", value.lower())}
-    if tag in _BOILERPLATE_TAGS and not (tag == "header" and inside_content) or names & _BOILERPLATE_NAMES:
+    said = [_name_says(name) for value in _NAMED.findall(attributes) for name in value.strip("\"'").split()]
+    named = min((s for s in said if s is not None), default=0.0)
+    if tag in _BOILERPLATE_TAGS and not (tag == "header" and (inside_content or None in said)):
         return -_MARKED_BOILERPLATE
-    return _MARKED_CONTENT if tag in _CONTENT_TAGS else 0.0
+    return named if named == -_MARKED_BOILERPLATE else named + _MARKED_CONTENT * (tag in _CONTENT_TAGS)
 
 
 def _closed(page: str) -> dict[int, int]:
@@ -102,7 +138,8 @@ def _closed(page: str) -> dict[int, int]:
 def _blocks(page: str) -> list[_Block]:
     """The blocks with text, in page order; unclosed and stray tags are taken as browsers do, in the main."""
     blocks: list[_Block] = []
-    stack: list[tuple[str, int, float]] = []  # tag, number, and the sum of what it and those around it say
+    # Tag, number, the sum of what it and those around it say, and the number of the innermost marked one.
+    stack: list[tuple[str, int, float, int]] = []
     current: _Block | None = None
     count = at = links = 0
     closed: dict[int, int] | None = None
@@ -112,7 +149,8 @@ def _blocks(page: str) -> list[_Block]:
         if current is None:
             if not text.strip():
                 return
-            current = _Block(tuple(n for tag, n, _ in stack if tag not in _INLINE), stack[-1][2] if stack else 0.0)
+            bias, part = stack[-1][2:] if stack else (0.0, 0)
+            current = _Block(tuple(n for tag, n, _, _ in stack if tag not in _INLINE), bias, part)
             blocks.append(current)
         current.text.append(text)
         current.linked += len(text) * (links > 0)
@@ -141,7 +179,7 @@ def _blocks(page: str) -> list[_Block]:
         if tag in _VOID or tag in _SKIPPED:
             continue
         if closing:
-            if any(t == tag for t, _, _ in stack):
+            if any(t == tag for t, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
         else:
@@ -153,9 +191,10 @@ def _blocks(page: str) -> list[_Block]:
                     if stack[i][0] in _SIBLINGS[ended] or stack[i][0] not in _INLINE and ended == "p":
                         break
             count += 1
-            around = stack[-1][2] if stack else 0.0
-            stack.append((tag, count, around + _bias_of(tag, m[3], around > 0)))
-        links = sum(t == "a" for t, _, _ in stack) if tag == "a" or not closing or links else 0
+            around, part = stack[-1][2:] if stack else (0.0, 0)
+            bias = _bias_of(tag, m[3], around > 0)
+            stack.append((tag, count, around + bias, count if abs(bias) > _HINT_OF_BOILERPLATE else part))
+        links = sum(t == "a" for t, *_ in stack) if tag == "a" or not closing or links else 0
     return blocks
 
 
@@ -210,13 +249,13 @@ def main_text(page: str | None) -> str:
             texts.append(text)
     terminals, edges = [], []
     for i, (block, text) in enumerate(zip(blocks, texts, strict=True)):
-        prose = _PROSE * min(1.0, len(text) / 100)
+        prose = _ANY_TEXT + _LONG_TEXT * min(1.0, len(text) / 100)
         terminals.append(block.bias + (-_MOSTLY_LINKS if 2 * block.linked > len(text) else prose))
         if i:
             before = blocks[i - 1].path
             shared = sum(a == b for a, b in zip(before, block.path, strict=False))
             apart = len(before) + len(block.path) - 2 * shared
-            edges.append((i - 1, i, _SMOOTH / (1 + apart)))
+            edges.append((i - 1, i, _SMOOTH / (1 + apart) * (1.0 if blocks[i - 1].part == block.part else _ACROSS)))
     return "\n\n".join(t for t, kept in zip(texts, minimum_cut(terminals, edges), strict=True) if kept)
 
 

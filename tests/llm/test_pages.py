@@ -28,6 +28,30 @@ def test_empty_and_unclosed_elements_hide_no_text():
     assert [html_text.main_text(page) for page in pages] == list(pages.values())
 
 
+def test_class_names_that_only_mention_boilerplate_lose_no_article():
+    story = "<h1>Tides</h1><p>The sea rises twice a day, and falls as often.</p><p>Few know why.</p>"
+    want = "Tides\n\nThe sea rises twice a day, and falls as often.\n\nFew know why."
+    menu, end = '<nav><a href="/">Home</a></nav>', "<footer>All rights reserved</footer>"
+    pages = [
+        f'<main class="with-sidebar">{story}</main><div class="sidebar-left">More</div>',
+        f'<div class="site has-sidebar">{story}<div id="siteFooter">x</div></div>',
+        f'<article class="post social-science category-search">{story}<div class="share-buttons">Share</div></article>',
+        f'<div class="social-science">{story}</div><div class="cookie-bar">We use cookies</div>',
+        story.replace("<h1>Tides</h1>", '<header class="entry-header"><h1>Tides</h1></header>'),
+        story.replace("<h1>Tides</h1>", '<div class="article-header"><h1>Tides</h1></div>'),
+        f'<main><article>{story}</article><ol class="comment-list"><li><article class="comment">I do!</article></ol></main>',
+    ]
+    assert [html_text.main_text(f"<body>{menu}{page}{end}</body>") for page in pages] == [want] * len(pages)
+    assert html_text.main_text(f"<body>{menu}<p>Closed.</p>{end}</body>") == "Closed."
+
+
+def test_the_cut_corrects_a_misleading_class_name():
+    around = "The sea rises twice a day, and falls as often, which sailors have known for a very long time indeed. " * 2
+    odd = '<p class="search-party">No boat.</p>'
+    assert html_text.main_text(odd) == ""
+    assert html_text.main_text(f"<p>{around}</p>{odd}<p>{around}</p>").split("\n\n")[1:2] == ["No boat."]
+
+
 def test_minimum_cut_matches_all_labellings():
     import itertools
     import random
