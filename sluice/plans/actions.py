@@ -227,14 +227,16 @@ def request_volume_cube(spark: SparkSession, root: str | None) -> DataFrame:
 def top_actions_per_tenant(spark: SparkSession, root: str | None, k: int = 10) -> DataFrame:
     """Each tenant's ``k`` most requested path names (ties by name).
 
-    Rows are counted per (tenant, path) first; the rank filter lets Spark keep
-    only the top ``k`` per tenant in every partition before the final sort, so a
-    tenant with very many distinct paths never sorts them all in one task.
+    Requests are counted per (tenant, raw path) first, so that names are worked out
+    once for each of these; the rank filter lets Spark keep only the top ``k`` per
+    tenant in every partition before the final sort, so a tenant with very many
+    distinct paths never sorts them all in one task.
     """
     log = table(spark, root, "server_actions").where(F.col("eid").isNotNull())
-    named = with_action_hierarchy(log.select("eid", "action"), "action", "_h").select(
-        "eid", F.col("_h")["PathName"].alias("PathName")).where(F.col("PathName") != "")
-    counts = named.groupBy("eid", "PathName").agg(F.count(F.lit(1)).alias("requests"))
+    raw = log.groupBy("eid", "action").agg(F.count(F.lit(1)).alias("_n"))
+    named = with_action_hierarchy(raw, "action", "_h").select(
+        "eid", "_n", F.col("_h")["PathName"].alias("PathName")).where(F.col("PathName") != "")
+    counts = named.groupBy("eid", "PathName").agg(F.sum("_n").alias("requests"))
     w = Window.partitionBy("eid").orderBy(F.col("requests").desc(), F.col("PathName").asc())
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "eid", "rank", "PathName", "requests")

@@ -136,20 +136,20 @@ def deliver_collaboration(spark: SparkSession, root: str | None, transport, proj
                           run_date: str, writers: int | None = 10, shuffle: bool = True) -> dict:
     """Deliver each kind as its own feed (own run and counters, ``writers`` senders each).
 
-    The reduced cells are written once below ``out_dir`` and shared by the three runs.
+    The cells of the day's feeds are reduced and written once below ``out_dir`` and
+    shared by the three runs.
     """
-    actions = table(spark, root, "feed_actions")
+    day = normalize_date(run_date)
+    tenant = F.coalesce(F.col("eid"), F.lit(MISSING_NUMBER).cast("bigint"))
+    feed = F.coalesce(F.col("p_feed_id"), F.lit(MISSING_NUMBER).cast("bigint"))
+    actions = table(spark, root, "feed_actions").where(F.col("dt") == day).withColumn("_fact_key", feed_lookup_key(tenant, feed))
     cells_path = f"{out_dir}/latest_cells"
-    cells = table(spark, root, "feed_cells")
-    latest_cells(cells).write.parquet(cells_path)
+    wanted = actions.select(F.col("_fact_key").alias("row_key")).distinct()
+    latest_cells(table(spark, root, "feed_cells").join(wanted, "row_key", "left_semi")).write.parquet(cells_path)
     reduced = spark.read.parquet(cells_path)
     runs = {}
-    day = normalize_date(run_date)
     for kind in FEED_KINDS:
-        src = actions.where((F.col("dt") == day) & (F.col("feed_kind") == kind))
-        tenant = F.coalesce(F.col("eid"), F.lit(MISSING_NUMBER).cast("bigint"))
-        feed = F.coalesce(F.col("p_feed_id"), F.lit(MISSING_NUMBER).cast("bigint"))
-        keyed = src.withColumn("_fact_key", feed_lookup_key(tenant, feed))
+        keyed = actions.where(F.col("feed_kind") == kind)
         enriched = keyed.join(reduced.withColumnRenamed("row_key", "_fact_key"), "_fact_key", "left")
         flat = shape_feed_events(enriched, kind)
         runs[kind] = deliver_flat(flat, transport, project, f"{out_dir}/{kind}", f"feed_{kind}_events", day,

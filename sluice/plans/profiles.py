@@ -189,25 +189,26 @@ def churn_frame(wide: DataFrame) -> DataFrame:
     return wide.select(*cols).where(F.col("label").isNotNull())
 
 
-def churn_model(wide: DataFrame, reg_param: float = 0.05, max_iter: int = 100):
+def churn_model(wide: DataFrame, reg_param: float = 0.05, max_iter: int = 100, category_bits: int = 12):
     """Fit a regularized logistic regression on the non-hold-out labelled rows
-    (one-hot categories, scaled numbers); returns ``(fitted pipeline, frame)``."""
+    (hashed categories, scaled numbers); returns ``(fitted pipeline, frame)``.
+
+    Categories share ``2 ** category_bits`` weights, so free text such as city
+    names neither reaches the driver nor makes the model grow."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 
     frame = churn_frame(wide)
     cats = [c for c in frame.columns if c.startswith("cat_")]
     nums = [c for c in frame.columns if c.startswith("num_") or c.startswith("missing_")]
-    idx = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep",
-                        stringOrderType="alphabetAsc")
-    ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
+    hasher = FeatureHasher(inputCols=cats, outputCol="_cats", numFeatures=1 << category_bits)
     num_vec = VectorAssembler(inputCols=nums, outputCol="_nums")
     scaler = StandardScaler(inputCol="_nums", outputCol="_nums_s", withMean=True, withStd=True)
-    features = VectorAssembler(inputCols=["_nums_s", *[f"{c}_v" for c in cats]], outputCol="features")
+    features = VectorAssembler(inputCols=["_nums_s", "_cats"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
                             maxIter=max_iter, standardization=False)
-    pipeline = Pipeline(stages=[idx, ohe, num_vec, scaler, features, lr])
+    pipeline = Pipeline(stages=[hasher, num_vec, scaler, features, lr])
     model = pipeline.fit(frame.where(~F.col("in_holdout")))
     return model, frame
 
