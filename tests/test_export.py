@@ -15,7 +15,7 @@ from sluice.__main__ import main
 from sluice.functions.validation import NAME_PATTERN, RESERVED_NAMES
 from sluice.operators.delivery import cap_feed_writers
 from sluice.operators.transport import FileTransport, HttpTransport, RefuseIdsEndingWith
-from sluice.plans import actions, api, dead_letters, export, generic
+from sluice.plans import actions, api, collaboration, dead_letters, export, generic
 from tests.conftest import data_dir
 
 DAY = "20260305"
@@ -182,3 +182,11 @@ def test_actions_delivered_by_hour_add_up_to_the_day(spark, root, tmp_path):
     for hour in hours:
         run = actions.deliver_action_events(spark, root, FileTransport(f"{tmp_path}/sent"), "p", f"{tmp_path}/{hour}", DAY, hour)
         assert run.sent == actions.action_events_hourly(spark, root, DAY, hour).count() and run.job == "action_events_hourly"
+
+
+def test_delivered_collaboration_events_have_the_newest_attributes(spark, root, tmp_path):
+    runs = collaboration.deliver_collaboration(spark, root, FileTransport(f"{tmp_path}/sent"), "p", f"{tmp_path}/run", DAY)
+    want = collaboration.collaboration_feeds_daily(spark, root, DAY).select("p_feed_id", "p_feed_type").collect()
+    lines = [json.loads(r["value"])["properties"] for r in spark.read.text(f"{tmp_path}/sent").collect()]
+    assert Counter((x.get("p_feed_id"), x.get("p_feed_type")) for x in lines) == Counter(tuple(r) for r in want)
+    assert sum(run.sent for run in runs.values()) == len(want) and any(r["p_feed_type"] for r in want)
