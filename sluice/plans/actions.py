@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ ACTION_EVENT_COLUMNS = (
     "ProductVersion", "EnterpriseID", "UserID", "ServiceType", "OSVersion", "BrowserVersion", "Browser",
     "FullAction", "FirstActionName", "SecondActionName", "LastActionName", "VersionName", "FullUserID",
 )
+CUBE_COLUMNS = ("dt", "platform", "browser")
 
 
 def clean_log(log: DataFrame) -> DataFrame:
@@ -209,18 +212,36 @@ def request_volume_cube(spark: SparkSession, root: str | None) -> DataFrame:
     """Requests and users over all grouping sets of (day, platform, browser).
 
     Rows are first collapsed to distinct (day, platform, browser, user) with their
-    request counts, so the eight-way expansion of the cube runs on those tuples
-    rather than on every request.
+    request counts. Each user's tuples are then sorted, and the first one in every
+    group of a grouping set stands for the user there, so that distinct users become
+    plain sums. Only these sums per (day, platform, browser) go through the cube.
     """
     log = table(spark, root, "server_actions").withColumn("browser", clean_null_text("browser"))
-    user = F.when(F.col("eid").isNotNull() & F.col("employee_id").isNotNull(), F.struct("eid", "employee_id"))
-    base = log.groupBy("dt", "platform", "browser", user.alias("_user")).agg(F.count(F.lit(1)).alias("_n"))
-    return base.cube("dt", "platform", "browser").agg(
+    known = F.col("eid").isNotNull() & F.col("employee_id").isNotNull()
+    user = {"_eid": F.when(known, F.col("eid")), "_employee": F.when(known, F.col("employee_id"))}
+    tuples = log.select(*CUBE_COLUMNS, *(c.alias(name) for name, c in user.items())).groupBy(*CUBE_COLUMNS, *user).agg(
+        F.count(F.lit(1)).alias("_n"))
+    first = {CUBE_COLUMNS: F.lit(True)}
+    # The starts of these three orders are all other grouping sets.
+    for order in (("dt", "platform", "browser"), ("platform", "browser"), ("browser", "dt")):
+        before = f"_before_{'_'.join(order)}"
+        tuples = tuples.withColumn(before, F.lag(F.struct(*order)).over(Window.partitionBy(*user).orderBy(*order)))
+        differs = F.col(before).isNull()
+        first.setdefault((), differs)
+        for k, column in enumerate(order, 1):
+            differs = differs | ~F.col(before)[column].eqNullSafe(F.col(column))
+            first.setdefault(tuple(c for c in CUBE_COLUMNS if c in order[:k]), differs)
+    # Numbered like grouping_id(): a bit is set for each column that is not in the grouping set.
+    sets = [tuple(c for c, left_out in zip(CUBE_COLUMNS, bits) if not left_out) for bits in product((0, 1), repeat=3)]
+    cells = tuples.groupBy(*CUBE_COLUMNS).agg(
+        F.sum("_n").alias("_n"),
+        F.array(*(F.count_if(F.col("_eid").isNotNull() & first[s]) for s in sets)).alias("_users"))
+    return cells.cube(*CUBE_COLUMNS).agg(
         F.grouping("dt").cast("boolean").alias("g_dt"),
         F.grouping("platform").cast("boolean").alias("g_platform"),
         F.grouping("browser").cast("boolean").alias("g_browser"),
         F.sum("_n").cast("bigint").alias("requests"),
-        F.count_distinct("_user").alias("users"),
+        F.sum(F.col("_users")[F.grouping_id().cast("int")]).alias("users"),
     )
 
 

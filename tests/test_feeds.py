@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import random
 import tempfile
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +101,27 @@ def test_truncation_law(spark, root):
     assert out.count() == spark.read.parquet(f"{root}/documents.parquet").count()
 
 
+def test_cube_counts_each_user_once_and_copies_none(spark, tmp_path):
+    rng = random.Random(3)
+    rows = [("2026030" + rng.choice("12"), rng.choice([None, 1, 2]), rng.choice([None, "null", "", "a", "b"]),
+             rng.choice([None, 1, 2]), rng.choice([None, 1, 2, 3])) for _ in range(60)]
+    schema = "dt string, platform int, browser string, eid long, employee_id long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/server_actions.parquet")
+    want = defaultdict(lambda: [0, set()])
+    for day, platform, browser, *user in rows:
+        for flags in itertools.product((False, True), repeat=3):
+            key = (day, platform, "" if browser in (None, "null") else browser)
+            group = want[(*(None if out else value for value, out in zip(key, flags)), *flags)]
+            group[0] += 1
+            group[1] |= {tuple(user)} if None not in user else set()
+    cube = actions.request_volume_cube(spark, str(tmp_path))
+    assert spark_rows(cube) == Counter((*key, n, len(users)) for key, (n, users) in want.items())
+    # The cube copies its input for each grouping set, so that must not have a row for each user.
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Expand" in line]
+    assert copied and not any("user#" in line or "employee" in line or "eid" in line for line in copied)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approximate_counts_within_ten_percent(spark, scale):
     root = data_dir(scale)
