@@ -44,8 +44,12 @@ def cut_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn texts into token ids: doc_id, n_tokens and ids (little-endian unsigned 32-bit integers)."""
-    return encode_documents(docs, decode=False).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    """Turn texts into token ids and these into text again.
+
+    Returns doc_id, n_tokens, ids (little-endian unsigned 32-bit integers) and decoded, the text that a model sees.
+    """
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return encode_documents(docs).select("doc_id", n_tokens, "ids", "decoded")
 
 
 STAGES = [

@@ -214,15 +214,15 @@ def _encoder(name: str) -> WordEncoder:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text", decode: bool = True
+    docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Encode each whole text and, with decode, decode it again.
+    """Encode each whole text and decode it again.
 
     vocabulary: path of the tokenizer file, by default the word-level one in
     the folder TOKENIZER_DIR; Spark hands it to the executors.
 
     Returns id, ids (binary: little-endian unsigned 32-bit integers) and
-    decoded (string; NULL without decode), one row for each input row. NULL and empty texts have no ids.
+    decoded (string), one row for each input row. NULL and empty texts have no ids.
     """
     spark = SparkSession.getActiveSession()
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -233,8 +233,7 @@ def encode_documents(
         encoder = _encoder(name)
         for frame in batches(frames, chars=2_000_000):
             ids = encoder.encode_batch(frame["text"].tolist())
-            decoded = [encoder.decode(i) for i in ids] if decode else None
-            yield pd.DataFrame({"id": frame["id"], "ids": ids, "decoded": decoded})
+            yield pd.DataFrame({"id": frame["id"], "ids": ids, "decoded": [encoder.decode(i) for i in ids]})
         encoder.forget()  # the worker lives on and may have other work next
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

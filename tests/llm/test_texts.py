@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from sluice.llm import bpe, decontamination, near_duplicates, quality, repeated_passages, secrets, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -94,6 +95,18 @@ def test_encoding_matches_the_tokenizers_library(spark, texts):
         assert got[i]["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_pipeline_decodes_what_it_encodes(spark, docs, texts):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    _, encode = corpus_pipeline.STAGES[-1]
+    got = by_id(encode(spark, docs, ""))
+    assert got.keys() == texts.keys()
+    for row in got.values():
+        ids = np.frombuffer(row["ids"], dtype="<u4").tolist()
+        assert row["n_tokens"] == len(ids) and row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
+
+
 def test_secrets_match_plain_expressions(spark):
     # Invented credentials.
     rows = [None, "", "é API_KEY: 'abc123' x\ntoken=short token = " + "0a" * 20, "AKIA" + "Z9" * 8 + " akia", "ghp_" + "aB3" * 12, "password=\nhunter22", "secret" * 5000]
