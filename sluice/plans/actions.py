request_sessions: find sessions from half-hour intervals

Symptom: request_sessions shuffled about six times as many bytes as it read, and read the request log three times.
Evidence: Over 0.08 GB it wrote 465 MB and read 528 MB of shuffle data in 16 exchanges and 4 joins; each request was sorted and joined several times to find its session.
Fix: Requests of one half hour are always in one session, so sessionize compares only the first and last request of each half hour and labels the requests with one join; the joined side grows with the log and is merged, not broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 794 -> 573 s, shuffle 4.76 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.56 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 504 MB; at 6 GB of input CPU 3216 -> 2032 s, shuffle 28.57 -> 18.55 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.38 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 370 MB; with hot keys, at 1 GB of input CPU 841 -> 550 s, shuffle 4.38 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.55 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 604 -> 504 MB.

@@ -268,45 +268,38 @@ def top_actions_per_tenant(spark: SparkSession, root: str | None, k: int = 10) -
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def sessionize(events: DataFrame, user_cols, time_col: str, gap_seconds: int = SESSION_GAP_SECONDS,
-               bucket_seconds: int = 3600) -> DataFrame:
-    """Session of every distinct (user, time): ``(*user_cols, _us, session_start_us)``.
+def sessionize(events: DataFrame, user_cols, time_col: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``events`` with a ``session`` number that all events of one session of a user share.
 
     A new session starts at a user's first event and whenever the gap to the
-    previous event exceeds ``gap_seconds`` (an equal gap continues it). Times are
-    microseconds since the epoch. To keep one very active user out of a single
-    task, time is cut into buckets of ``bucket_seconds``: gaps and running starts
-    are found inside each (user, bucket), and what crosses a bucket boundary is
-    taken from per-bucket summaries, whose window per user is bounded by the
-    number of buckets rather than the number of events.
+    previous event exceeds ``gap_seconds`` (an equal gap continues it). Time is cut
+    into intervals of ``gap_seconds``. Events of one interval are never further
+    apart than that, so they are in one session, named after the interval it starts
+    in. Only the first and last event of each interval are compared across
+    intervals: the window per user is bounded by the number of intervals, and the
+    events of a very active user stay spread over many tasks. Users and times must
+    not be NULL.
     """
     users = list(user_cols)
-    times = events.select(*users, F.unix_micros(F.col(time_col)).alias("_us")).distinct()
-    times = times.withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_seconds * 1_000_000)))
-    in_bucket = Window.partitionBy(*users, "_b").orderBy("_us")
-    by_bucket = Window.partitionBy(*users).orderBy("_b")
-    times = times.withColumn("_prev", F.lag("_us").over(in_bucket))
-    last_of = times.groupBy(*users, "_b").agg(F.max("_us").alias("_last"))
-    last_of = last_of.withColumn("_prev_last", F.lag("_last").over(by_bucket)).drop("_last")
-    times = times.join(last_of, [*users, "_b"])
-    prev_any = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    is_start = prev_any.isNull() | ((F.col("_us") - prev_any) > F.lit(gap_seconds * 1_000_000))
-    times = times.withColumn("_start", F.when(is_start, F.col("_us")))
-    times = times.withColumn(
-        "_own", F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    carry = times.groupBy(*users, "_b").agg(F.max("_start").alias("_blast"))
-    carry = carry.withColumn(
-        "_carry", F.max("_blast").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))).drop("_blast")
-    return times.join(carry, [*users, "_b"]).select(
-        *users, "_us", F.coalesce(F.col("_own"), F.col("_carry")).alias("session_start_us"))
+    events = events.withColumn("_interval", F.floor(F.unix_seconds(F.col(time_col)) / F.lit(gap_seconds)))
+    micros = F.unix_micros(F.col(time_col))
+    intervals = events.groupBy(*users, "_interval").agg(F.min(micros).alias("_first"), F.max(micros).alias("_last"))
+    by_user = Window.partitionBy(*users).orderBy("_interval")
+    intervals = intervals.withColumn("_gap", F.col("_first") - F.lag("_last").over(by_user))
+    starts = F.col("_gap").isNull() | (F.col("_gap") > F.lit(gap_seconds * 1_000_000))
+    intervals = intervals.withColumn("_start", F.when(starts, F.col("_interval"))).select(
+        *users, "_interval", F.max("_start").over(by_user.rowsBetween(Window.unboundedPreceding, 0)).alias("session"))
+    # An interval that starts a session is its own session number, so only the others are joined.
+    # They grow with the events, so they are merged and not broadcast.
+    continued = intervals.where(F.col("session") < F.col("_interval")).hint("merge")
+    return events.join(continued, [*users, "_interval"], "left").withColumn(
+        "session", F.coalesce("session", "_interval")).drop("_interval")
 
 
 def request_sessions(spark: SparkSession, root: str | None) -> DataFrame:
     """Activity sessions per user (more than 30 minutes of inactivity splits them)."""
-    log = _activity(table(spark, root, "server_actions")).select(
-        "eid", "employee_id", "visit_time", "action", F.unix_micros("visit_time").alias("_us"))
-    labelled = sessionize(log, ["eid", "employee_id"], "visit_time")
-    return log.join(labelled, ["eid", "employee_id", "_us"]).groupBy("eid", "employee_id", "session_start_us").agg(
+    log = _activity(table(spark, root, "server_actions")).select("eid", "employee_id", "visit_time", "action")
+    return sessionize(log, ["eid", "employee_id"], "visit_time").groupBy("eid", "employee_id", "session").agg(
         F.min("visit_time").alias("session_start"), F.max("visit_time").alias("session_end"),
         F.count(F.lit(1)).alias("requests"), F.count_distinct("action").alias("distinct_actions"),
-    ).drop("session_start_us")
+    ).drop("session")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import random
 import tempfile
@@ -122,6 +123,36 @@ def test_cube_counts_each_user_once_and_copies_none(spark, tmp_path):
     assert copied and not any("user#" in line or "employee" in line or "eid" in line for line in copied)
 
 
+def test_sessions_go_on_over_short_gaps_and_join_the_log_once(spark, tmp_path):
+    rng = random.Random(5)
+    half_hour = dt.timedelta(minutes=30)
+    steps = (dt.timedelta(0), dt.timedelta(minutes=7), half_hour - dt.timedelta(microseconds=1), half_hour,
+             half_hour + dt.timedelta(microseconds=1), dt.timedelta(hours=5))
+    rows = [(None, 1, dt.datetime(2026, 3, 1), "/a"), (1, None, dt.datetime(2026, 3, 1), "/a"), (1, 1, None, "/a")]
+    want = Counter()
+    for user in itertools.product((1, 2), (1, 2, 3)):
+        # The first times are before 1970; a step of nothing repeats a time and maybe the whole row.
+        time, sessions = dt.datetime(1969, 12, 31, 22, 30), []
+        for _ in range(60):
+            step = rng.choice(steps)
+            time += step
+            if not sessions or step > half_hour:
+                sessions.append([])
+            sessions[-1].append((*user, time, rng.choice([None, "", "/a", "/b/c"])))
+        for session in sessions:
+            rows += session
+            want[(*user, session[0][2], session[-1][2], len(session), len({r[3] for r in session} - {None}))] += 1
+    rng.shuffle(rows)
+    schema = "eid long, employee_id long, visit_time timestamp, action string"
+    utc = [(*r[:2], r[2] and r[2].replace(tzinfo=dt.timezone.utc), r[3]) for r in rows]
+    spark.createDataFrame(utc, schema).write.parquet(f"{tmp_path}/server_actions.parquet")
+    found = actions.request_sessions(spark, str(tmp_path))
+    # The log is read once for the intervals and once for the requests, and these two are joined.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and plan.count("SortMergeJoin") == 1 and "Broadcast" not in plan
+    assert spark_rows(found) == want
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approximate_counts_within_ten_percent(spark, scale):
     root = data_dir(scale)
