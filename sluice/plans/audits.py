duplicate_row_audit: compare fingerprints instead of whole rows

Symptom: duplicate_row_audit shuffled more than three times as many bytes as it read.
Evidence: Over 0.12 GB it wrote and read 402 MB of shuffle data, 290 MB of it for the request log; every row went through the shuffle with all its columns, in 14 exchanges.
Fix: Rows are grouped by two 64-bit hashes over all columns, NULLs included, in one pass over the seven tables. Different rows could only count as copies if both hashes agreed, about 1 chance in 10^15 among 10^12 rows.
Effect: at 1 GB of input CPU 560 -> 387 s, shuffle 4.02 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 570 -> 403 MB; at 6 GB of input CPU 1811 -> 1192 s, shuffle 24.18 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 7.19 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 1 GB of input CPU 504 -> 368 s, shuffle 3.99 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 570 -> 403 MB.

@@ -55,22 +55,31 @@ def late_row_audit(spark: SparkSession, root: str | None) -> DataFrame:
     )
 
 
+def row_fingerprint(columns):
+    """Two 64-bit hashes of a row, over its columns in opposite orders. NULLs are
+    hashed as values of their own, since the hash function itself skips them."""
+    values = [value for c in columns for value in (F.col(c), F.isnull(c))]
+    return F.xxhash64(*values).alias("_forward"), F.xxhash64(*reversed(values)).alias("_backward")
+
+
 def duplicate_row_audit(spark: SparkSession, root: str | None) -> DataFrame:
     """Per fact table and partition day: rows, distinct rows, extra copies and
     repeated groups (rows equal in every column, NULLs equal). Copies are combined
-    map-side, so a row repeated millions of times costs one partial row per task."""
+    map-side, so a row repeated millions of times costs one partial row per task.
+
+    Rows are compared by their 128-bit fingerprints, so that no whole row is
+    shuffled. Two different rows of a day would count as copies if both hashes
+    agreed; among a trillion rows the chance of one such pair is about 1 in 10^15.
+    """
     parts = []
     for name in FACT_TABLES:
         src = table(spark, root, name)
-        groups = src.groupBy(*src.columns).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(groups.groupBy("dt").agg(
-            F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-            F.count_if(F.col("_n") > 1).alias("repeated_groups"),
-        ).select(F.lit(name).alias("table_name"), "dt", "rows", "distinct_rows", "repeated_groups"))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("table_name", "dt", F.col("rows").cast("bigint").alias("rows"), "distinct_rows",
-                      (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("extra_copies"),
-                      "repeated_groups")
+        parts.append(src.select(F.lit(name).alias("table_name"), "dt", *row_fingerprint(src.columns)))
+    rows = reduce(DataFrame.unionByName, parts)
+    groups = rows.groupBy("table_name", "dt", "_forward", "_backward").agg(F.count(F.lit(1)).alias("_n"))
+    return groups.groupBy("table_name", "dt").agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("_n") - 1).alias("extra_copies"), F.count_if(F.col("_n") > 1).alias("repeated_groups"))
 
 
 def _valid_day(c: str):

@@ -85,6 +85,25 @@ def test_impossible_days_are_counted_but_never_late(spark, root, tmp_path):
     assert api.api_error_spikes(spark, str(tmp_path)).isEmpty()
 
 
+def test_copies_are_counted_without_moving_whole_rows(spark, root, tmp_path):
+    values = {"string": "1", "int": 1, "bigint": 1, "boolean": True, "timestamp": dt.datetime(1970, 1, 1)}
+    want = {}
+    for k, name in enumerate(audits.FACT_TABLES):
+        schema = spark.read.parquet(f"{root}/{name}.parquet").schema
+        # All columns but one are NULL, another one in each row; the row without any value comes more often.
+        rows = [{"dt": "20260301", f.name: values[f.dataType.simpleString()]} for f in schema if f.name != "dt"]
+        rows += [{"dt": "20260301"}] * (k + 1) + rows[:2] + [{"dt": "20260302"}]
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).write.parquet(
+            f"{tmp_path}/{name}.parquet")
+        want[(name, "20260301", len(schema) + k + 2, len(schema), k + 2, 2 + (k > 0))] = 1
+        want[(name, "20260302", 1, 1, 0, 0)] = 1
+    audit = audits.duplicate_row_audit(spark, str(tmp_path))
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert shuffles and not any("action" in line or "platform" in line for line in shuffles)
+    assert spark_rows(audit) == want
+
+
 def test_dates_know_their_zones_and_skipped_hours(spark):
     texts = spark.createDataFrame([("Fri Jul 03 04:05:06 XYZ+08:00 2015",), ("Fri Jul 03 04:05:06 GMT+08:00 2015",)], "t string")
     assert [r[0] is None for r in texts.select(parse_text_date("t")).collect()] == [True, False]
