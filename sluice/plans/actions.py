top_actions_per_tenant: name requests before counting them

Symptom: top_actions_per_tenant shuffled nearly as many bytes as it read and spent most of its time on path names.
Evidence: Over 0.08 GB it wrote and read 74 MB of shuffle data, 40 MB of it counts of raw paths. Spark moved the filter on empty names below that count, so names were worked out for each request and then again.
Fix: Requests are named first and counted once by name; blank paths are left out by a test of the path itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 563 -> 395 s, shuffle 0.80 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 2419 -> 1324 s, shuffle 5.02 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 548 -> 352 s, shuffle 0.70 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluice.functions.cleaning import EPOCH, LOOPBACK_IP, MISSING_NUMBER, clean_null_text, fill_null
 from sluice.functions.dates import utc_day
 from sluice.functions.identity import user_key
-from sluice.functions.paths import normalize_event_name, with_action_hierarchy
+from sluice.functions.paths import normalize_event_name, path_parts, with_action_hierarchy
 from sluice.operators.enrich import backfill_from_dictionary
 from sluice.operators.records import escape_reserved, fan_out_events, to_records
 from sluice.plans.common import day_or_latest, deliver_records, hour_or_latest, table
@@ -248,16 +248,16 @@ def request_volume_cube(spark: SparkSession, root: str | None) -> DataFrame:
 def top_actions_per_tenant(spark: SparkSession, root: str | None, k: int = 10) -> DataFrame:
     """Each tenant's ``k`` most requested path names (ties by name).
 
-    Requests are counted per (tenant, raw path) first, so that names are worked out
-    once for each of these; the rank filter lets Spark keep only the top ``k`` per
-    tenant in every partition before the final sort, so a tenant with very many
-    distinct paths never sorts them all in one task.
+    Many raw paths share a name, so requests are named before they are counted and
+    few counts are left to shuffle. Blank paths, which have no name, are found by the
+    path itself: a filter on the name would work it out twice for each request. The
+    rank filter lets Spark keep only the top ``k`` per tenant in every partition
+    before the final sort, so a tenant with very many distinct paths never sorts them
+    all in one task.
     """
-    log = table(spark, root, "server_actions").where(F.col("eid").isNotNull())
-    raw = log.groupBy("eid", "action").agg(F.count(F.lit(1)).alias("_n"))
-    named = with_action_hierarchy(raw, "action", "_h").select(
-        "eid", "_n", F.col("_h")["PathName"].alias("PathName")).where(F.col("PathName") != "")
-    counts = named.groupBy("eid", "PathName").agg(F.sum("_n").alias("requests"))
+    log = table(spark, root, "server_actions").where(F.col("eid").isNotNull() & ~path_parts("action")["_path_blank"])
+    named = with_action_hierarchy(log, "action", "_h").select("eid", F.col("_h")["PathName"].alias("PathName"))
+    counts = named.groupBy("eid", "PathName").agg(F.count(F.lit(1)).alias("requests"))
     w = Window.partitionBy("eid").orderBy(F.col("requests").desc(), F.col("PathName").asc())
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "eid", "rank", "PathName", "requests")

@@ -123,6 +123,18 @@ def test_cube_counts_each_user_once_and_copies_none(spark, tmp_path):
     assert copied and not any("user#" in line or "employee" in line or "eid" in line for line in copied)
 
 
+def test_top_actions_name_each_request_once_and_count_once(spark, tmp_path):
+    paths = {None: 9, "": 9, "/": 9, "///": 9, "/x/y/1": 2, "x/y/2?id=3": 2, "/x/y//": 1, "/x/Z": 3, "/x/z": 3, "//": 9, " ": 1}
+    rows = [(eid, path) for eid in (None, 1, 2) for path, n in paths.items() for _ in range(n)] + [(3, "/"), (3, None)]
+    spark.createDataFrame(rows, "eid long, action string").write.parquet(f"{tmp_path}/server_actions.parquet")
+    top = actions.top_actions_per_tenant(spark, str(tmp_path), 3)
+    plan = top._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert len([line for line in plan if "Exchange" in line]) == 2
+    assert not any("regexp_replace" in line for line in plan if "Filter" in line)
+    assert spark_rows(top) == Counter(
+        (eid, rank, name, n) for eid in (1, 2) for rank, name, n in ((1, "CEP_x_y", 5), (2, "CEP_x_Z", 3), (3, "CEP_x_z", 3)))
+
+
 def test_sessions_go_on_over_short_gaps_and_join_the_log_once(spark, tmp_path):
     rng = random.Random(5)
     half_hour = dt.timedelta(minutes=30)
